@@ -15,7 +15,6 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.operators.joins import dim_join
 from panelhouse.plans import seeds
 from panelhouse.plans.warehouse import Warehouse, open_warehouse
 
@@ -43,21 +42,22 @@ def countries(wh: Warehouse) -> DataFrame:
 
 
 def population(wh: Warehouse) -> DataFrame:
-    """Population facts with country, category and year attributes."""
-    fact = wh.table("fact_religious_population")
-    rel = wh.table("dim_religion").select("religion_name", "religion_family", "propagation_model")
-    yr = wh.table("dim_year").select("year", F.col("is_projection").alias("year_is_projection"))
-    out = dim_join(fact, countries(wh), "iso3", wh.rows("dim_country"), "left")
-    out = dim_join(out, rel, "religion_name", wh.rows("dim_religion"), "left")
-    return dim_join(out, yr, "year", wh.rows("dim_year"), "left")
+    """Population facts with country, category and year attributes.
+
+    Read from the denormalised table written at the end of the build, so a
+    filter on ``source`` prunes partitions and no dimension join runs here.
+    """
+    return wh.analysis("population_wide")
 
 
 def media(wh: Warehouse) -> DataFrame:
-    return dim_join(wh.table("fact_media_penetration"), countries(wh), "iso3", wh.rows("dim_country"), "left")
+    """Media facts with country attributes."""
+    return wh.analysis("media_wide")
 
 
 def survey(wh: Warehouse) -> DataFrame:
-    return dim_join(wh.table("fact_wvs_religiosity"), countries(wh), "iso3", wh.rows("dim_country"), "left")
+    """Survey facts with country attributes."""
+    return wh.analysis("survey_wide")
 
 
 def source_is(*sources: str) -> Column:

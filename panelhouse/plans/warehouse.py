@@ -20,6 +20,7 @@ import logging
 import re
 import sys
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -59,6 +60,11 @@ class Warehouse:
     paths: dict[str, str]
     counts: dict[str, int]
     steps: dict[str, str] = field(default_factory=dict)  # job -> completed attempt folder
+    analysis_paths: dict[str, str] = field(default_factory=dict)
+
+    def analysis(self, name: str) -> DataFrame:
+        """A denormalised analysis table (fact with its dimension attributes)."""
+        return self.spark.read.parquet(self.analysis_paths[name])
 
     def table(self, name: str) -> DataFrame:
         spec = TABLES[name]
@@ -172,15 +178,19 @@ def build_warehouse(spark: SparkSession, raw_dir: str, root: str | None = None,
             state = LoadState(spark, raw, current_tables(), dict(counts), run_ts, f"{root}/stage")
             out = fn(state)
             log.info("  planned %s in %.1fs", job, time.perf_counter() - t0)
-            for name, df in out.tables.items():
-                t1 = time.perf_counter()
-                counts[name] = _write_table(df, name, f"{attempt}/tables/{name}")
-                log.info("  wrote %s in %.1fs", name, time.perf_counter() - t1)
-            t1 = time.perf_counter()
-            out.batch.write.mode("errorifexists").parquet(f"{attempt}/batch")
-            log.info("  wrote batch in %.1fs", time.perf_counter() - t1)
-            for name, df in out.extras.items():
-                df.write.mode("errorifexists").parquet(f"{attempt}/extras/{name}")
+            # The step's outputs are independent Spark jobs: submit them together
+            # so their scheduling overhead overlaps; the report is written last
+            # and marks the step complete.
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                table_jobs = {name: pool.submit(_write_table, df, name, f"{attempt}/tables/{name}")
+                              for name, df in out.tables.items()}
+                other = [pool.submit(out.batch.write.mode("errorifexists").parquet, f"{attempt}/batch")]
+                other += [pool.submit(df.write.mode("errorifexists").parquet, f"{attempt}/extras/{name}")
+                          for name, df in out.extras.items()]
+                for name, fut in table_jobs.items():
+                    counts[name] = fut.result()
+                for fut in other:
+                    fut.result()
             t1 = time.perf_counter()
             out.report.select("job", "status", "reason", F.col("rows").cast("bigint")).coalesce(1) \
                 .write.mode("errorifexists").parquet(f"{attempt}/report")
@@ -193,10 +203,61 @@ def build_warehouse(spark: SparkSession, raw_dir: str, root: str | None = None,
         steps[job] = attempt
 
     wh = Warehouse(spark, root, paths, counts, steps)
+    materialise_analysis_tables(wh)
     _SESSION_CACHE[(id(spark), root)] = wh
     return wh
 
 
+def _analysis_builders(wh: Warehouse) -> dict[str, tuple[callable, list[str]]]:
+    """Denormalised tables the analyses read: each fact joined once to its dimensions."""
+    from panelhouse.operators.joins import dim_join
+
+    def countries() -> DataFrame:
+        return wh.table("dim_country").select("iso3", "country_name", "region", "sub_region")
+
+    def population() -> DataFrame:
+        rel = wh.table("dim_religion").select("religion_name", "religion_family", "propagation_model")
+        yr = wh.table("dim_year").select("year", F.col("is_projection").alias("year_is_projection"))
+        out = dim_join(wh.table("fact_religious_population"), countries(), "iso3", wh.rows("dim_country"), "left")
+        out = dim_join(out, rel, "religion_name", wh.rows("dim_religion"), "left")
+        return dim_join(out, yr, "year", wh.rows("dim_year"), "left").sortWithinPartitions("source", "iso3", "year")
+
+    def media() -> DataFrame:
+        return dim_join(wh.table("fact_media_penetration"), countries(), "iso3", wh.rows("dim_country"), "left")
+
+    def survey() -> DataFrame:
+        return dim_join(wh.table("fact_wvs_religiosity"), countries(), "iso3", wh.rows("dim_country"), "left")
+
+    return {"population_wide": (population, ["source"]), "media_wide": (media, []),
+            "survey_wide": (survey, [])}
+
+
+def materialise_analysis_tables(wh: Warehouse) -> None:
+    """Write (once) the denormalised analysis tables of a finished build.
+
+    Analyses then scan one table, pruned by source partition and column,
+    instead of joining the fact to three dimensions on every query.
+    """
+    from panelhouse.sources.staging import completed_stage
+
+    pending = {}
+    for name, (build, parts) in _analysis_builders(wh).items():
+        done = completed_stage(wh.spark, f"{wh.root}/analysis/{name}")
+        if done is None:
+            done = new_attempt(f"{wh.root}/analysis/{name}")
+            pending[name] = (build(), parts, done)
+        wh.analysis_paths[name] = done
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = []
+        for name, (df, parts, path) in pending.items():
+            writer = df.write.mode("errorifexists")
+            if parts:
+                writer = writer.partitionBy(*parts)
+            futures.append(pool.submit(writer.parquet, path))
+        for fut in futures:
+            fut.result()
+
+
 def open_warehouse(spark: SparkSession, raw_dir: str, root: str | None = None) -> Warehouse:
     """The warehouse for ``raw_dir``: reused from this session or from disk, else built."""
     raw = LandedInputs(spark, raw_dir)
