@@ -39,10 +39,6 @@ def winners(df: DataFrame, key: list[str], order: list[str], payload: list[str],
     return out.select(*cols)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
-
-
 def merge(target: DataFrame, incoming: DataFrame, key: list[str], policy: dict[str, str],
           stamp: dict[str, Column] | None = None) -> DataFrame:
     """Upsert ``incoming`` into ``target`` on ``key`` (NULL key parts match).
@@ -54,28 +50,32 @@ def merge(target: DataFrame, incoming: DataFrame, key: list[str], policy: dict[s
     One full outer join; both sides are small per-source slices in practice.
     """
     stamp = stamp or {}
-    t = target.alias("t").withColumn("_in_t", F.lit(True))
-    i = incoming.alias("i").withColumn("_in_i", F.lit(True))
-    joined = t.join(i, null_safe_on(t, i, key), "full_outer")
-    in_t = F.coalesce(t["_in_t"], F.lit(False))
-    in_i = F.coalesce(i["_in_i"], F.lit(False))
+    # Each side's columns get their own prefix, so the join resolves even when
+    # both sides come from the same table (a rerun merging a table into itself).
+    t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns], F.lit(True).alias("_in_t"))
+    i = incoming.select(*[F.col(c).alias(f"i_{c}") for c in incoming.columns], F.lit(True).alias("_in_i"))
+    on = reduce(lambda a, b: a & b, [F.col(f"t_{k}").eqNullSafe(F.col(f"i_{k}")) for k in key])
+    joined = t.join(i, on, "full_outer")
+    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
+    in_i = F.coalesce(F.col("_in_i"), F.lit(False))
     out = []
     for c in target.columns:
+        tc, ic = F.col(f"t_{c}"), F.col(f"i_{c}") if c in incoming.columns else None
         if c in key:
-            expr = F.when(in_t, t[c]).otherwise(i[c])
+            expr = F.when(in_t, tc).otherwise(ic)
         elif c in stamp:
-            expr = F.when(in_i, stamp[c]).otherwise(t[c])
-        elif c not in incoming.columns:
-            expr = t[c]
+            expr = F.when(in_i, stamp[c]).otherwise(tc)
+        elif ic is None:
+            expr = tc
         else:
             rule = policy.get(c, KEEP)
             if rule == OVERWRITE:
-                matched = i[c]
+                matched = ic
             elif rule == COALESCE:
-                matched = F.coalesce(i[c], t[c])
+                matched = F.coalesce(ic, tc)
             else:
-                matched = t[c]
-            expr = F.when(in_t & in_i, matched).when(in_i, i[c]).otherwise(t[c])
+                matched = tc
+            expr = F.when(in_t & in_i, matched).when(in_i, ic).otherwise(tc)
         out.append(expr.alias(c))
     return joined.select(*out)
 

@@ -15,7 +15,6 @@ nothing twice.
 from __future__ import annotations
 
 import hashlib
-import inspect
 import logging
 import re
 import sys
@@ -98,12 +97,13 @@ class Warehouse:
 
 
 def _code_version() -> str:
-    """Digest of the load code, so a changed job never reuses an older build."""
-    from panelhouse.plans import loads
-    from panelhouse.sources import landed
+    """Digest of the package's sources, so changed code never reuses an older build."""
+    from pathlib import Path
+    package = Path(__file__).resolve().parents[1]
     h = hashlib.sha256()
-    for mod in (loads, landed, sys.modules[__name__]):
-        h.update(inspect.getsource(mod).encode())
+    for path in sorted(package.rglob("*.py")):
+        h.update(str(path.relative_to(package)).encode())
+        h.update(path.read_bytes())
     return h.hexdigest()[:8]
 
 
