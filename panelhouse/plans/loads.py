@@ -310,13 +310,17 @@ def load_entity_metadata(st: LoadState) -> StepOutput:
 
 # -- load_indicators ----------------------------------------------------------------------
 
-def _indicator_records(st: LoadState) -> DataFrame:
-    pages = st.raw.table("indicator_pages")
+def indicator_records(pages: DataFrame) -> DataFrame:
+    """One row per record of the landed indicator pages: raw country code, year and value."""
     return flatten_pages(pages, INDICATOR_RECORD, ["page_id", "indicator", "fetched_at"]).select(
         "page_id", "indicator", "fetched_at", F.col("country.id").alias("country_code"),
         year_of(F.col("date")).alias("year"), nan_to_null(F.col("value")).alias("value"))
 
 
+def _indicator_records(st: LoadState) -> DataFrame:
+    return indicator_records(st.raw.table("indicator_pages"))
+
+
 def stage_indicator_wide(st: LoadState) -> DataFrame:
     """Wide indicator table keyed by the raw country code and year.
 
