@@ -30,10 +30,11 @@ def global_distribution(wh: Warehouse) -> DataFrame:
 
 def _change_rows(wh: Warehouse) -> DataFrame:
     rows = any_religion_shares(wh)
-    per = rows.groupBy("iso3").agg(
+    # Country name and region come from the dimension, one per iso3: grouping
+    # on them keeps the groups and lets the aggregation run hash-based.
+    per = rows.groupBy("iso3", "country_name", "region").agg(
         pivot_value("year", 2010, "affiliated_pct_country").alias("pct_2010"),
-        pivot_value("year", 2020, "affiliated_pct_country").alias("pct_2020"),
-        F.first("country_name").alias("country_name"), F.first("region").alias("region"))
+        pivot_value("year", 2020, "affiliated_pct_country").alias("pct_2020"))
     per = per.where(F.col("pct_2010").isNotNull() & F.col("pct_2020").isNotNull())
     change = F.col("pct_2020") - F.col("pct_2010")
     return per.withColumn("_change", change).withColumn(
