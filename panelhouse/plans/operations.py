@@ -9,6 +9,7 @@ weighted by respondent weight.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -165,11 +166,15 @@ def publish_extracts(spark: SparkSession, raw_dir: str, names: list[str] | None
     names = list(names or dashboards.DASHBOARD_DATASETS)
     base = (out_dir or f"{wh.root}/extracts").rstrip("/")
     run = f"run-{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
-    manifest = []
-    for name in names:
+    def publish(name: str) -> tuple[str, int, str]:
         df = getattr(dashboards, name).over(wh)
-        obs = Observation(f"extract_{name}")
+        obs = Observation(f"extract_{name}_{run}")
         path = f"{base}/{name}/{run}"
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt).save(path)
-        manifest.append((name, int(obs.get["rows"]), path))
+        return name, int(obs.get["rows"]), path
+
+    # The datasets are independent jobs: submit them together so their
+    # scheduling overhead overlaps.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        manifest = list(pool.map(publish, names))
     return spark.createDataFrame(manifest, "dataset string, rows bigint, path string")
