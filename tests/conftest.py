@@ -37,10 +37,3 @@ def data_root() -> Path:
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return Path(root)
-
-
-def dataset(root: Path, name: str) -> str:
-    path = root / name
-    if not path.is_dir():
-        pytest.skip(f"{path} is missing")
-    return str(path)

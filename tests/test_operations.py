@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import dataset
+from tables import dataset
 from panelhouse.functions.classify import RULE_SETS
 from panelhouse.operators.quality import constraint_violations as find_violations
 from panelhouse.operators.stats import linear_trend

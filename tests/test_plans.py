@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import dataset
+from tables import dataset
 from panelhouse.plans import (change, checks, dashboards, geography, indicators, operations, trends,
                               views)
 from panelhouse.plans.reference_sql import reference_names
