@@ -116,13 +116,30 @@ def population_rows(st: LoadState, df: DataFrame, source: str) -> DataFrame:
     return conform(out, FACT_POPULATION)
 
 
-def _merge_population(st: LoadState, batch: DataFrame, policy: dict[str, str]) -> DataFrame:
-    return merge(st.t("fact_religious_population"), batch, list(FACT_POPULATION.natural_key), policy,
-                 {"loaded_at": st.stamp})
+def _population_slices(st: LoadState, source: str) -> tuple[DataFrame, DataFrame]:
+    """The population fact split into the rows of ``source`` and all other rows.
+
+    ``source`` is part of the natural key, so a batch of one source can only
+    match rows of that source.  Merges and anti-joins therefore shuffle just
+    that slice, which the source partitioning lets the scan read alone, and
+    the other sources' rows pass through to the write without a shuffle.
+    """
+    fact = st.t("fact_religious_population")
+    same = F.col("source").eqNullSafe(F.lit(source))
+    return fact.where(same), fact.where(~same)
+
+
+def _merge_population(st: LoadState, batch: DataFrame, source: str, policy: dict[str, str]) -> DataFrame:
+    """Upsert a batch of one source into the population fact."""
+    mine, others = _population_slices(st, source)
+    merged = merge(mine, batch, list(FACT_POPULATION.natural_key), policy, {"loaded_at": st.stamp})
+    return merged.unionByName(others)
 
 
-def _append_population(st: LoadState, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    fresh = missing_keys(batch, st.t("fact_religious_population"), list(FACT_POPULATION.natural_key))
+def _append_population(st: LoadState, batch: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
+    """Insert the rows of a one-source batch whose key is not loaded yet."""
+    mine, _ = _population_slices(st, source)
+    fresh = missing_keys(batch, mine, list(FACT_POPULATION.natural_key))
     return st.t("fact_religious_population").unionByName(fresh), fresh
 
 
@@ -173,8 +190,9 @@ def load_key_figures(st: LoadState) -> StepOutput:
                         to_decimal("pct", 6, 3).alias("affiliated_pct_country"),
                         F.col("_year_proj").alias("is_projection"))
     batch = population_rows(st, batch, seeds.SRC_KEY)
-    fact = _merge_population(st, batch, {"affiliated_count": OVERWRITE, "affiliated_pct_country": OVERWRITE,
-                                         "is_projection": OVERWRITE})
+    fact = _merge_population(st, batch, seeds.SRC_KEY, {"affiliated_count": OVERWRITE,
+                                                         "affiliated_pct_country": OVERWRITE,
+                                                         "is_projection": OVERWRITE})
     report = union_all([
         tag_report(rows.where(F.col("reason").isNotNull()), "load_key_figures"),
         tag_report(best.select(F.lit(None).cast("string").alias("reason"), F.lit(1).alias("w")),
@@ -243,7 +261,8 @@ def load_wide_projections(st: LoadState) -> StepOutput:
                      F.lit(None).cast("decimal(6,3)").alias("affiliated_pct_country"),
                      F.coalesce(F.col("_year_proj"), F.col("year").isin(*seeds.PROJECTION_YEARS)).alias("is_projection")))
     batch = population_rows(st, batch, seeds.SRC_PROJECTIONS)
-    fact = _merge_population(st, batch, {"affiliated_count": OVERWRITE, "affiliated_pct_country": OVERWRITE})
+    fact = _merge_population(st, batch, seeds.SRC_PROJECTIONS, {"affiliated_count": OVERWRITE,
+                                                                 "affiliated_pct_country": OVERWRITE})
     dim_year = add_years(st, batch.select("year"))
     unmatched = (final.where(F.col("reason") == "unknown country")
                  .groupBy(F.col("country").alias("entity"))
@@ -454,8 +473,9 @@ def load_shares_with_population(st: LoadState) -> StepOutput:
         F.col("_pop").alias("country_total_pop"),
         F.coalesce(F.col("_year_proj"), F.col("year").isin(*seeds.PROJECTION_YEARS)).alias("is_projection"))
     batch = population_rows(st, batch, seeds.SRC_SHARES)
-    fact = _merge_population(st, batch, {"affiliated_pct_country": OVERWRITE, "affiliated_count": COALESCE,
-                                         "country_total_pop": COALESCE})
+    fact = _merge_population(st, batch, seeds.SRC_SHARES, {"affiliated_pct_country": OVERWRITE,
+                                                            "affiliated_count": COALESCE,
+                                                            "country_total_pop": COALESCE})
     dim_year = add_years(st, batch.select("year"))
     # Line-level report.
     lines = _share_lines(st).where(F.col("_kind").isin(*seeds.SINGLE_SHEETS))
@@ -511,7 +531,8 @@ def load_country_seed(st: LoadState) -> StepOutput:
         to_decimal("pct", 6, 2).cast("decimal(6,3)").alias("affiliated_pct_country"),
         (F.col("year") == 2050).alias("is_projection"))
     batch = population_rows(st, batch, seeds.SRC_SEED)
-    fact = _merge_population(st, batch, {"affiliated_pct_country": OVERWRITE, "affiliated_count": COALESCE})
+    fact = _merge_population(st, batch, seeds.SRC_SEED, {"affiliated_pct_country": OVERWRITE,
+                                                          "affiliated_count": COALESCE})
     dim_year = add_years(st, batch.select("year"), F.col("year") == 2050)
     report = union_all([
         tag_report(rows.where(F.col("reason").isNotNull()), "load_country_seed"),
@@ -555,7 +576,7 @@ def load_aggregate_share(st: LoadState) -> StepOutput:
         to_decimal("_share", 6, 2).cast("decimal(6,3)").alias("affiliated_pct_country"),
         F.coalesce(F.col("_year_proj"), F.col("year").isin(*seeds.PROJECTION_YEARS)).alias("is_projection"))
     batch = population_rows(st, batch, seeds.SRC_AGGREGATE)
-    fact = _merge_population(st, batch, {"affiliated_pct_country": OVERWRITE})
+    fact = _merge_population(st, batch, seeds.SRC_AGGREGATE, {"affiliated_pct_country": OVERWRITE})
     dim_year = add_years(st, batch.select("year"))
     report = union_all([
         tag_report(lines.where(F.col("reason").isNotNull()), "load_aggregate_share"),
@@ -597,7 +618,7 @@ def load_regional_backfill(st: LoadState) -> StepOutput:
                          to_decimal("pct", 6, 3).alias("affiliated_pct_country"),
                          F.col("year").isin(*seeds.PROJECTION_YEARS).alias("is_projection"))
     batch = population_rows(st, batch, seeds.SRC_KEY)
-    fact, inserted = _append_population(st, batch)
+    fact, inserted = _append_population(st, batch, seeds.SRC_KEY)
     dim_year = add_years(st, batch.select("year"))
     present = batch.join(inserted.select(*FACT_POPULATION.natural_key).withColumn("_ins", F.lit(True)),
                          list(FACT_POPULATION.natural_key), "left")
@@ -639,7 +660,7 @@ def load_multi_category(st: LoadState) -> StepOutput:
         to_decimal("_share", 6, 3).alias("affiliated_pct_country"),
         F.coalesce(F.col("_year_proj"), F.col("year").isin(*seeds.PROJECTION_YEARS)).alias("is_projection"))
     batch = population_rows(st, batch, seeds.SRC_MULTI)
-    fact, inserted = _append_population(st, batch)
+    fact, inserted = _append_population(st, batch, seeds.SRC_MULTI)
     dim_year = add_years(st, batch.select("year"))
     present = first.join(inserted.select("iso3", "religion_name", "year").withColumn("_ins", F.lit(True)),
                          ["iso3", "religion_name", "year"], "left")
