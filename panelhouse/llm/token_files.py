@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType
 from panelhouse.llm.tables import new_folder, table
 
 #: Documents encoded at a time; bounds a task's memory whatever Spark's batch size is.
-SLICE_ROWS = 128
+SLICE_ROWS = 256
 #: Words whose ids a worker remembers (about 150 MB); the memory starts anew beyond it.
 REMEMBERED_WORDS = 700_000
 
@@ -80,12 +80,15 @@ class Encoder:
         rest = sorted(set(range(len(texts))) - set(even))
         for i, ids in zip(rest, self._whole([texts[i] for i in rest])):
             out[i] = ids
-        split = [texts[i].split(" ") for i in even]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        self._learn(list({w for words in split for w in words[1:]} - self.known.keys()))
-        for i, words, first in zip(even, split, self._whole([words[0] for words in split])):
-            out[i] = first + b"".join([self.known[w] for w in words[1:]])
+        split = [texts[i].split(" ") for i in even]
+        firsts = self._whole([words[0] for words in split])
+        found = [list(map(self.known.get, words[1:])) for words in split]
+        self._learn(list({w for words, ids in zip(split, found) if None in ids
+                          for w, x in zip(words[1:], ids) if x is None}))
+        for i, words, first, ids in zip(even, split, firsts, found):
+            out[i] = first + b"".join([self.known[w] for w in words[1:]] if None in ids else ids)
         return out
 
 
