@@ -82,6 +82,11 @@ MIGRATION_GROUPS = RuleSet(
 DASHBOARD_GROUPS = RuleSet("dashboard_groups", STANDARD_GROUPS.rules, "Other",
                            "standard groups; unmatched rows go to 'Other'")
 
+# The Middle East goes first, so that "Middle East & North Africa" is not taken for Africa.
+MIDDLE_EAST_FIRST_GROUPS = RuleSet(
+    "middle_east_first_groups", (STANDARD_GROUPS.rules[-1], *STANDARD_GROUPS.rules[:-1]), "Other",
+    "standard groups with the Middle East tested before Africa; unmatched rows go to 'Other'")
+
 # Survey groups: region-only tests with their own labels.
 SURVEY_GROUPS = RuleSet(
     "survey_groups",

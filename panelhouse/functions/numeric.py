@@ -107,14 +107,19 @@ def year_of(text) -> Column:
 
 
 def share_to_count(total, pct) -> Column:
-    """Truncated ``total * pct / 100``; NULL if either is NULL or zero."""
+    """Truncated ``total * pct / 100``; NULL if either is NULL or zero.
+
+    The product is exact and only the result is cut, so no digit of the share
+    is rounded away.
+    """
     t = _c(total).cast("decimal(18,0)")
-    p = to_decimal(pct, 12, 6)
-    raw = t * p / F.lit(100)
-    return F.when((t != 0) & (p != 0), F.floor(raw).try_cast("bigint"))
+    p = to_decimal(pct, 19, 16)
+    hundredfold = F.floor(t * p).cast("decimal(38,0)")
+    count = (hundredfold - hundredfold % F.lit(100)) / F.lit(100)
+    return F.when((t != 0) & (p != 0), count.try_cast("bigint"))
 
 
 def millions_to_count(millions) -> Column:
     """``millions * 1,000,000`` truncated to an integer, via the printed value."""
-    m = to_decimal(millions, 24, 9)
+    m = to_decimal(millions, 28, 16)
     return F.floor(m * F.lit(1_000_000)).try_cast("bigint")

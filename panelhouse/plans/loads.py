@@ -100,6 +100,10 @@ def add_countries(st: LoadState, cand: DataFrame, order: list[str]) -> DataFrame
     return new_dim
 
 
+# Years that load_dimensions seeds.  Later jobs add others to dim_year, which must not change what a reload accepts.
+SEEDED_YEARS = sorted(set(seeds.REPORTING_YEARS) | set(seeds.SURVEY_YEARS))
+
+
 def _known_years(st: LoadState) -> DataFrame:
     return small_side(st.t("dim_year").select("year", F.col("is_projection").alias("_year_proj")),
                       st.rows.get("dim_year"))
@@ -159,11 +163,10 @@ def load_dimensions(st: LoadState) -> StepOutput:
     dim_rel, _ = ensure_members(st.t("dim_religion"), rel, "religion_name", ["_o"],
                                 ["religion_id", "religion_family", "propagation_model", "has_conversion_mandate"],
                                 {"created_at": st.stamp})
-    years = spark.createDataFrame([(y,) for y in sorted(set(seeds.REPORTING_YEARS) | set(seeds.SURVEY_YEARS))],
-                                  "year int")
+    years = spark.createDataFrame([(y,) for y in SEEDED_YEARS], "year int")
     seeded = _year_rows(years, F.col("year").isin(*seeds.PROJECTION_YEARS))
     dim_year = add_years(st, years)
-    n_seed = len(set(seeds.REPORTING_YEARS) | set(seeds.SURVEY_YEARS)) + len(seeds.RELIGION_SEED)
+    n_seed = len(SEEDED_YEARS) + len(seeds.RELIGION_SEED)
     report = spark.createDataFrame([("load_dimensions", "loaded", None, n_seed)],
                                    "job string, status string, reason string, rows bigint")
     return StepOutput({"dim_religion": dim_rel, "dim_year": dim_year},
@@ -177,7 +180,7 @@ def load_key_figures(st: LoadState) -> StepOutput:
     src = st.raw.in_input_order("published_figures").where(F.col("figure_set") == "key_figures")
     rows = (src.withColumn("religion_name", _category(F.col("category")))
             .withColumn("iso3", recode(F.col("code"), seeds.KEY_FIGURE_RECODES))
-            .join(_known_years(st), "year", "left"))
+            .join(_known_years(st).where(F.col("year").isin(*SEEDED_YEARS)), "year", "left"))
     rows = rows.withColumn("reason", F.when(F.col("religion_name").isNull(), "unknown category")
                            .when(F.col("_year_proj").isNull(), "unknown year"))
     ok = rows.where(F.col("reason").isNull())
@@ -746,14 +749,12 @@ SURVEY_PCTS = (
 def survey_tagged_rows(respondents: DataFrame, dim_country: DataFrame, dim_rows: int | None) -> DataFrame:
     """Respondent rows resolved to roles, copies removed, each tagged with a skip reason.
 
-    Copies share (source_file, row_in_file); they are collapsed by an
-    aggregation (partial per task, then one shuffle on that well-spread key),
-    keeping the number of copies for the report.
+    Identical rows are collapsed by a hash aggregation (partial per task, then
+    one shuffle on a well-spread key), keeping the number of copies for the
+    report.
     """
     roles = survey_roles(respondents)
-    role_cols = [c for c in roles.columns if c not in ("source_file", "row_in_file")]
-    dedup = (roles.groupBy("source_file", "row_in_file")
-             .agg(*[F.any_value(c).alias(c) for c in role_cols], F.count(F.lit(1)).alias("copies")))
+    dedup = roles.groupBy(*roles.columns).agg(F.count(F.lit(1)).alias("copies"))
     country = recode(F.upper(strip_edges(F.col("country_raw"))), COUNTRY_ALIASES)
     known = small_side(dim_country.select(F.col("iso3").alias("_known")), dim_rows)
     tagged = (dedup.withColumn("_country", F.when(F.length(country) > 0, country))

@@ -62,3 +62,11 @@ def test_parse_number_is_a_builtin_expression(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert df.first().v == Decimal("1000")
+
+
+def test_count_from_a_long_share_is_cut_once(spark):
+    from panelhouse.functions.numeric import share_to_count
+
+    rows = [(1_400_000_000, 33.3333339), (200, 50.0), (199, 50.0), (0, 5.0), (7, None)]
+    got = spark.createDataFrame(rows, "t long, p double").select(share_to_count("t", "p").alias("n")).collect()
+    assert [r.n for r in got] == [466_666_674, 100, 99, None, None]
