@@ -64,12 +64,15 @@ def compare_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     """
     one, two = hash_tree(first), hash_tree(second)
     bad = _unequal(one[0], two[0], ["node"]).select("node")
-    if not bad.isEmpty():
+    if bad.isEmpty():
+        within = one[-1].select("parent").limit(0)
+    else:
         for a, b in zip(one[1:-1], two[1:-1]):
+            # Written, because both replicas read it: the plan would double from level to level.
             within = bad.withColumnRenamed("node", "parent")
-            bad = _unequal(a.join(within, "parent", "left_semi"), b.join(within, "parent", "left_semi"),
-                           ["node"]).select("node")
-    within = bad.withColumnRenamed("node", "parent") if not bad.isEmpty() else one[-1].select("parent").limit(0)
+            bad = written(_unequal(a.join(within, "parent", "left_semi"), b.join(within, "parent", "left_semi"),
+                                   ["node"]).select("node"), "unequal")
+        within = bad.withColumnRenamed("node", "parent")
     a, b = (side[-1].join(within, "parent", "left_semi").select(
         "file", "offset", F.struct("length", "record_id", "digest").alias(name))
         for side, name in ((one, "a"), (two, "b")))
