@@ -120,3 +120,38 @@ def test_line_hashes_equal_plain_counting(spark):
     for i, line in enumerate(lines):
         hashes = [xxhash.xxh64_intdigest(w.encode(), 42) for w in line.split()]
         assert got[i] == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_line_groups_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(5)
+    names = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(60)]
+    lines = []
+    for _ in range(3):
+        base = rng.choices(names, k=40)
+        for _ in range(14):
+            near = list(base)
+            near[rng.randrange(40)] = rng.choice(names)
+            near = near[rng.randint(0, 2):]
+            lines.append(" ".join(near))
+    lines = sorted({x for x in lines if len(x.split()) >= 5})
+    rows = spark.createDataFrame([(i, 0, i, x) for i, x in enumerate(lines)],
+                                 "doc_id long, line_no int, id long, line string")
+    bits = {r.id: r.bits % (1 << 64) for r in fuzzy_lines.line_bits(rows).collect()}
+
+    def linked(i, j):
+        longer = max(len(lines[i]), len(lines[j]))
+        return (bits[i] ^ bits[j]).bit_count() <= 12 and _edits(lines[i], lines[j]) <= int((1 - 0.8) * longer)
+
+    got = {r.id: r.group for r in fuzzy_lines.line_groups(rows, 12, 0.8).collect()}
+    expect = _components(len(lines), linked)
+    assert [got.get(i, i) for i in range(len(lines))] == expect
+    assert len(set(expect)) < len(lines)
