@@ -244,11 +244,11 @@ def load_wide_projections(st: LoadState) -> StepOutput:
     tagged = tagged.withColumn(
         "reason",
         F.when(is_agg, "aggregate row")
+        .when(F.col("iso3").isNull(), "unknown country")
         .when(F.col("religion_name").isNull(), "unknown category")
         .when(F.col("_hyear").isNotNull() & ~F.col("_hyear").isin(*seeds.PROJECTION_SHEET_YEARS), "unknown year")
         .when(F.col("_chosen").isNull(), "superseded header")
-        .when(F.col("_count").isNull(), "bad number")
-        .when(F.col("iso3").isNull(), "unknown country"))
+        .when(F.col("_count").isNull(), "bad number"))
     ok = tagged.where(F.col("reason").isNull())
     cand = ok.join(small_side(chosen, None), ["sheet", "header", "religion_name"])
     best = winners(cand, ["iso3", "religion_name", "year"], ["sheet", "row_no"], ["sheet", "row_no", "header", "_count"])
@@ -406,6 +406,17 @@ def load_indicators(st: LoadState) -> StepOutput:
 
 # -- share sheets -------------------------------------------------------------------------
 
+def _unmatched_lines(lines: DataFrame, job: str, skipped: Column) -> DataFrame:
+    """Sheet lines per entity and code as found that the job ``skipped`` for want of a country.
+
+    Total and world lines are left out on purpose and do not count.
+    """
+    total = (F.coalesce(F.lower(strip_edges("entity")), F.lit("")).isin("total", "world")
+             | F.coalesce(F.upper(strip_edges("code")), F.lit("")).isin("OWID_WRL"))
+    return (lines.where(skipped & ~total).groupBy("entity", "code").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(job).alias("job"), "entity", "code", "rows"))
+
+
 def _share_lines(st: LoadState) -> DataFrame:
     return st.raw.table("share_sheets").withColumn("_kind", _file_kind(F.col("file_name")))
 
@@ -490,9 +501,9 @@ def load_shares_with_population(st: LoadState) -> StepOutput:
     lines = lines.withColumn(
         "reason",
         F.when(F.col("_code").isNull() | (F.length("_code") > 3), "bad code")
+        .when(F.col("_iso3").isNull() & ~F.col("_code").rlike("^[A-Z]{3}$"), "unknown country")
         .when(F.col("year_int").isNull(), "bad year")
-        .when(F.col("_share").isNull(), "null share")
-        .when(F.col("_iso3").isNull() & ~F.col("_code").rlike("^[A-Z]{3}$"), "unknown country"))
+        .when(F.col("_share").isNull(), "null share"))
     report = union_all([
         tag_report(lines.where(F.col("reason").isNotNull()), "load_shares_with_population"),
         tag_report(best.select(F.lit(None).cast("string").alias("reason"), F.lit(1).alias("w")),
@@ -502,11 +513,8 @@ def load_shares_with_population(st: LoadState) -> StepOutput:
         tag_report(pop.where(F.col("_pop").isNull() | F.col("year").isNull())
                    .select(F.lit("bad number").alias("reason")), "load_shares_with_population"),
     ])
-    unmatched = (lines.where(F.col("reason").isin("bad code", "unknown country")
-                             & ~F.lower(strip_edges("entity")).isin(*_AGGREGATE_NAMES)
-                             & ~F.coalesce(F.upper(strip_edges("code")), F.lit("")).isin("OWID_WRL"))
-                 .groupBy("entity", "code").agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit("load_shares_with_population").alias("job"), "entity", "code", "rows"))
+    unmatched = _unmatched_lines(lines, "load_shares_with_population",
+                                 F.coalesce(F.col("reason").isin("bad code", "unknown country"), F.lit(False)))
     out = batch.select("iso3", "religion_name", "year", "affiliated_count", "affiliated_pct_country",
                        "country_total_pop", "source")
     return StepOutput({"fact_religious_population": fact, "dim_country": dim_country, "dim_year": dim_year},
@@ -588,11 +596,7 @@ def load_aggregate_share(st: LoadState) -> StepOutput:
         tag_report(best.select(F.lit("superseded").alias("reason"), (F.col("_n") - 1).alias("w")),
                    "load_aggregate_share", weight_col="w"),
     ])
-    unmatched = (lines.where((F.col("reason") == "bad code")
-                             & ~F.lower(strip_edges("entity")).isin(*_AGGREGATE_NAMES)
-                             & ~F.coalesce(F.col("iso3"), F.lit("")).isin("OWID_WRL"))
-                 .groupBy("entity", "code").agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit("load_aggregate_share").alias("job"), "entity", "code", "rows"))
+    unmatched = _unmatched_lines(lines, "load_aggregate_share", F.col("reason").eqNullSafe("bad code"))
     out = batch.select("iso3", "religion_name", "year", "affiliated_pct_country", "source")
     return StepOutput({"fact_religious_population": fact, "dim_country": dim_country, "dim_year": dim_year,
                        "dim_religion": dim_rel}, out, report, {"unmatched": unmatched})
@@ -674,12 +678,8 @@ def load_multi_category(st: LoadState) -> StepOutput:
         tag_report(first.select(F.lit("superseded").alias("reason"), (F.col("_n") - 1).alias("w")),
                    "load_multi_category", weight_col="w"),
     ])
-    bad = (lines.withColumn("_c", normalise_code(F.col("code")))
-           .where((F.col("_c").isNull() | (F.length("_c") != 3))
-                  & ~F.lower(strip_edges("entity")).isin(*_AGGREGATE_NAMES)
-                  & ~F.coalesce(F.col("_c"), F.lit("")).isin("OWID_WRL"))
-           .groupBy("entity", "code").agg((F.count(F.lit(1)) * len(seeds.MULTI_SHEET_COLUMNS)).alias("rows"))
-           .select(F.lit("load_multi_category").alias("job"), "entity", "code", "rows"))
+    code = normalise_code(F.col("code"))
+    bad = _unmatched_lines(lines, "load_multi_category", code.isNull() | (F.length(code) != 3))
     out = inserted.select("iso3", "religion_name", "year", "affiliated_pct_country", "source")
     return StepOutput({"fact_religious_population": fact, "dim_country": dim_country, "dim_year": dim_year},
                       out, report, {"unmatched": bad})
@@ -759,7 +759,8 @@ def survey_tagged_rows(respondents: DataFrame, dim_country: DataFrame, dim_rows:
     known = small_side(dim_country.select(F.col("iso3").alias("_known")), dim_rows)
     tagged = (dedup.withColumn("_country", F.when(F.length(country) > 0, country))
               .join(known, F.col("_country") == F.col("_known"), "left")
-              .withColumn("reason", F.when(F.col("_country").isNull(), "no country")
+              .withColumn("reason", F.when(F.col("layout").isNull(), "unknown layout")
+                          .when(F.col("_country").isNull(), "no country")
                           .when(F.col("year").isNull(), "no year")
                           .when(F.col("_known").isNull(), "unknown country"))
               .withColumn("iso3", F.when(F.col("reason").isNull(), F.col("_known")))

@@ -68,20 +68,23 @@ def _survey_groups(wh: Warehouse) -> DataFrame:
 
 @analysis
 def survey_file_report(wh: Warehouse) -> DataFrame:
-    """Per landed survey file: header layout and lines loaded or skipped, by reason."""
+    """Per landed survey file: header layout and lines loaded or skipped, by reason.
+
+    A file that fits no known header has a null layout, and its lines have no country.
+    """
     g = _survey_groups(wh)
 
-    def lines(reason):
-        cond = F.col("reason").isNull() if reason is None else (F.col("reason") == reason)
+    def lines(*reasons):
+        cond = F.col("reason").isin(*reasons) if reasons else F.col("reason").isNull()
         return F.coalesce(F.sum(F.when(cond, F.col("n_rows"))), F.lit(0)).cast("bigint")
 
     return g.groupBy("source_file").agg(
         F.max("layout").alias("layout"),
         F.sum("n_rows").cast("bigint").alias("lines"),
-        lines("no country").alias("no_country"),
+        lines("unknown layout", "no country").alias("no_country"),
         lines("no year").alias("no_year"),
         lines("unknown country").alias("unknown_country"),
-        lines(None).alias("loaded"))
+        lines().alias("loaded"))
 
 
 @analysis
