@@ -95,8 +95,9 @@ def count_tokens(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", tex
         words, tokens = [], []
         for text in texts:
             split = (text.as_py() or "").encode().split()
-            for word in set(split) - known.keys():
-                known[word] = counter.count(word)
+            for word in split:
+                if word not in known:
+                    known[word] = counter.count(word)
             words.append(len(split))
             tokens.append(sum([known[w] for w in split]))
             if len(known) > REMEMBERED_WORDS:
