@@ -311,6 +311,11 @@ def metadata_latest(recs: DataFrame) -> DataFrame:
     )
 
 
+def country_metadata(raw: LandedInputs) -> DataFrame:
+    """The landed country metadata: one row per country code with its latest attributes."""
+    return metadata_latest(_metadata_records(raw.table("country_pages")))
+
+
 def load_entity_metadata(st: LoadState) -> StepOutput:
     """Country metadata pages into dim_country with a type-1 update policy."""
     pages = st.raw.table("country_pages")
@@ -343,44 +348,46 @@ def _indicator_records(st: LoadState) -> DataFrame:
     return indicator_records(st.raw.table("indicator_pages"))
 
 
+def latest_indicators(records: DataFrame) -> DataFrame:
+    """Per raw country code and year, each indicator's latest non-null value with its place in the fetch order."""
+    order = F.struct("fetched_at", "page_id", "value")
+    aggs = [F.max(F.when(F.col("indicator") == code, order)).alias(col) for code, col in seeds.INDICATORS.items()]
+    return records.where("value is not null and year is not null").groupBy("country_code", "year").agg(*aggs)
+
+
 def stage_indicator_wide(st: LoadState) -> DataFrame:
     """Wide indicator table keyed by the raw country code and year.
 
     Each indicator column is the latest-fetched non-null value with its fetch
     order, so codes that resolve to the same country can be reduced again.
     """
-    def build() -> DataFrame:
-        recs = _indicator_records(st).where(F.col("value").isNotNull() & F.col("year").isNotNull())
-        order = F.struct("fetched_at", "page_id", "value")
-        aggs = [F.max(F.when(F.col("indicator") == code, order)).alias(col)
-                for code, col in seeds.INDICATORS.items()]
-        return recs.groupBy("country_code", "year").agg(*aggs)
-
-    return stage_once(st.spark, f"{st.stage_dir}/indicator_wide", build)
+    return stage_once(st.spark, f"{st.stage_dir}/indicator_wide",
+                      lambda: latest_indicators(_indicator_records(st)))
 
 
-def load_indicators(st: LoadState) -> StepOutput:
-    """Four media indicators, one row per country and year, merged by coalescing."""
-    wide = stage_indicator_wide(st)
-    dim = st.t("dim_country")
-    resolved = resolve_code(wide, F.col("country_code"), dim, st.rows.get("dim_country"))
+def media_tables(st: LoadState, wide: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The media fact and the year dimension after merging a wide indicator table, and the merged rows."""
+    resolved = resolve_code(wide, F.col("country_code"), st.t("dim_country"), st.rows.get("dim_country"))
     ok = resolved.where(F.col("iso3").isNotNull())
     per_key = ok.groupBy("iso3", "year").agg(*[F.max(c).alias(c) for c in seeds.INDICATORS.values()])
     batch = per_key.select(
         "iso3", "year",
         *[to_decimal(F.col(f"{c}.value"), 7 if c != "internet_pct" else 6, 2).alias(c)
           for c in seeds.INDICATORS.values()])
-    any_value = F.lit(False)
-    for c in MEDIA_COLUMNS:
-        any_value = any_value | F.col(c).isNotNull()
-    batch = batch.where(any_value)
+    batch = batch.where(F.coalesce(*MEDIA_COLUMNS).isNotNull())
     batch = (batch.withColumn("source", F.lit(seeds.SRC_MEDIA))
              .withColumn("country_id", surrogate_id("iso3")).withColumn("year_id", surrogate_id("year"))
              .withColumn("media_id", surrogate_id("iso3", "year", "source")).withColumn("loaded_at", st.stamp))
     batch = conform(batch, FACT_MEDIA)
     fact = merge(st.t("fact_media_penetration"), batch, list(FACT_MEDIA.natural_key),
                  {c: COALESCE for c in MEDIA_COLUMNS}, {"loaded_at": st.stamp})
-    dim_year = add_years(st, batch.select("year"), F.lit(False))
+    return {"fact_media_penetration": fact, "dim_year": add_years(st, batch.select("year"), F.lit(False))}, batch
+
+
+def load_indicators(st: LoadState) -> StepOutput:
+    """Four media indicators, one row per country and year, merged by coalescing."""
+    tables, batch = media_tables(st, stage_indicator_wide(st))
+    dim = st.t("dim_country")
     # Report at record level: null values, unknown countries, superseded fetches.
     recs = _indicator_records(st)
     known = resolve_code(recs.where(F.col("value").isNotNull()), F.col("country_code"), dim,
@@ -400,8 +407,7 @@ def load_indicators(st: LoadState) -> StepOutput:
         tag_report(pages_without_records(st.raw.table("indicator_pages"), INDICATOR_RECORD)
                    .select(F.lit("no records").alias("reason")), "load_indicators"),
     ])
-    out = batch.select("iso3", "year", *MEDIA_COLUMNS, "source")
-    return StepOutput({"fact_media_penetration": fact, "dim_year": dim_year}, out, report)
+    return StepOutput(tables, batch.select("iso3", "year", *MEDIA_COLUMNS, "source"), report)
 
 
 # -- share sheets -------------------------------------------------------------------------

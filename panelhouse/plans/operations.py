@@ -12,12 +12,12 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelhouse.functions.classify import RULE_SETS, classify
 from panelhouse.functions.numeric import to_decimal
-from panelhouse.operators.quality import constraint_violations as find_violations
+from panelhouse.operators.quality import REPORT_SCHEMA, constraint_violations as find_violations
 from panelhouse.plans import loads
 from panelhouse.plans.star import analysis, countries
 from panelhouse.plans.warehouse import Warehouse, open_warehouse
@@ -31,6 +31,34 @@ def build_warehouse(wh: Warehouse) -> DataFrame:
     return wh.report()
 
 
+@analysis
+def load_history(wh: Warehouse) -> DataFrame:
+    """Rows per job, status and reason of every build beside this one, next to those of the build before it.
+
+    ``rows`` is 0 where a reason no longer occurs; ``previous_rows`` is NULL for the first build.  A stopped build
+    shows the jobs that it finished.
+    """
+    def part(n: int):
+        return F.regexp_extract("_metadata.file_path", "/([^/]+)/steps/([^/]+)/([^/]+)/report/", n)
+
+    reports = wh.spark.read.schema(REPORT_SCHEMA).parquet(f"{wh.root.rsplit('/', 1)[0]}/*/steps/*/*/report").select(
+        "job", "status", F.coalesce("reason", F.lit("")).alias("reason"), "rows", part(1).alias("build"),
+        part(2).alias("step"), part(3).alias("attempt"),
+        F.col("_metadata.file_modification_time").alias("finished_at"))
+    # A build uses the first complete attempt of each step.
+    used = F.min("attempt").over(Window.partitionBy("build", "step"))
+    reports = reports.withColumn("used", used).where("attempt = used")
+    builds = reports.groupBy("build").agg(F.max("finished_at").alias("finished_at")).withColumn(
+        "number", F.row_number().over(Window.orderBy("finished_at", "build")))
+    key = ["number", "job", "status", "reason"]
+    now = reports.drop("finished_at").join(builds, "build").groupBy(*key).agg(F.sum("rows").alias("rows"))
+    before = now.withColumn("number", F.col("number") + 1).withColumnRenamed("rows", "previous_rows")
+    return now.join(before, key, "full").join(builds, "number").select(
+        "build", "finished_at", "job", "status", F.nullif("reason", F.lit("")).alias("reason"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.when(F.col("number") > 1, F.coalesce("previous_rows", F.lit(0))).alias("previous_rows"))
+
+
 def _batch(job: str):
     def run(wh: Warehouse) -> DataFrame:
         return wh.batch(job)

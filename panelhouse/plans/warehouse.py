@@ -130,7 +130,7 @@ def _written_tables(spark: SparkSession, attempt: str) -> dict[str, str]:
     return out
 
 
-def _write_table(df: DataFrame, name: str, path: str) -> int:
+def write_table(df: DataFrame, name: str, path: str) -> int:
     """Write one table version; returns its row count, observed during the write."""
     parts, order = LAYOUT[name]
     obs = Observation(f"rows_{name}")
@@ -181,7 +181,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str, root: str | None = None,
             # so their scheduling overhead overlaps; the report is written last
             # and marks the step complete.
             with ThreadPoolExecutor(max_workers=4) as pool:
-                table_jobs = {name: pool.submit(_write_table, df, name, f"{attempt}/tables/{name}")
+                table_jobs = {name: pool.submit(write_table, df, name, f"{attempt}/tables/{name}")
                               for name, df in out.tables.items()}
                 other = [pool.submit(out.batch.write.mode("errorifexists").parquet, f"{attempt}/batch")]
                 other += [pool.submit(df.write.mode("errorifexists").parquet, f"{attempt}/extras/{name}")
