@@ -74,7 +74,9 @@ def repeated_passages(docs: DataFrame, *, run_words: int = RUN_WORDS, id_col: st
     units = written(named.mapInArrow(_units, f"doc_id {kind}, unit int, first int, last int, words int, hash long"),
                     "units")
     place = F.struct("doc_id", "first")
-    kept = units.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written, so that the join deals out both sides anew and Spark can split a very frequent unit over many tasks.
+    kept = written(units.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "first-units")
     repeats = units.join(kept, "hash").where(place > F.col("kept"))
     # Consecutive units have the same difference between their number and their rank.
     order = Window.partitionBy("doc_id").orderBy("unit")
