@@ -13,14 +13,14 @@ from datetime import datetime
 import pytest
 
 from tables import dataset
-from panelhouse.plans import (change, checks, dashboards, geography, indicators, operations, trends,
+from panelhouse.plans import (change, checks, comparisons, dashboards, geography, indicators, operations, trends,
                               views)
 from panelhouse.plans import loads, seeds
 from panelhouse.plans.reference_sql import reference_names
 from panelhouse.plans.warehouse import open_warehouse
 from panelhouse.sources.landed import LandedInputs
 
-MODULES = (views, trends, change, geography, indicators, dashboards, checks, operations)
+MODULES = (views, trends, change, comparisons, geography, indicators, dashboards, checks, operations)
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
