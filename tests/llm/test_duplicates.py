@@ -112,6 +112,22 @@ def test_lines_with_small_edits_are_one_group(spark):
     assert left == {0: texts[0], 1: "other text of six words here", 2: "", 3: None, 4: "short line"}
 
 
+def test_lines_of_usual_length_are_found_with_a_word_replaced_added_or_left_out(spark):
+    rng = random.Random(6)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(4, 7))) for _ in range(3000)]
+    texts = []
+    for size in [5, 6, 7, 8, 10, 15, 20, 30, 31, 32, 50, 64] * 10:
+        base = rng.choices(names, k=size)
+        at = rng.randrange(size)
+        word = [base[at][:-1] + "z"] if size < 8 else rng.choice([[], [rng.choice(names)], [base[at], "added"]])
+        texts += [" ".join(base), " ".join(base[:at] + word + base[at + 1:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.kept_doc_id) for r in fuzzy_lines.repeated_lines(docs).collect()}
+    near = {(i + 1, i) for i in range(0, len(texts), 2)
+            if _edits(texts[i], texts[i + 1]) <= int(0.2 * max(len(texts[i]), len(texts[i + 1])))}
+    assert found <= near and len(found) >= 0.98 * len(near) > 100
+
+
 def test_line_hashes_equal_plain_counting(spark):
     lines = ["one two three", " ".join(WORDS), "same same same"]
     rows = [(i, 0, i, t) for i, t in enumerate(lines)] + [(9, 1, 0, lines[0])]
