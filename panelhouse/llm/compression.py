@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from panelhouse.llm.tables import table
 
 CHUNK_BYTES = 4096
-#: Up to so many bytes, the lowest and highest ratio of a good text; shorter pieces come first.
+#: Up to so many bytes, the lowest and highest ratio of a good text; shorter pieces come first.  The highest ones lie
+#: between those of prose and of random base64 text of that length.
 BANDS = (
-    (256, 0.45, 1.30),
-    (512, 0.42, 1.10),
-    (1024, 0.38, 0.95),
-    (2048, 0.35, 0.90),
-    (4096, 0.32, 0.85),
-    (float("inf"), 0.25, 0.80),
+    (128, 0.45, 1.01),
+    (256, 0.45, 0.90),
+    (512, 0.42, 0.82),
+    (1024, 0.38, 0.74),
+    (2048, 0.35, 0.67),
+    (4096, 0.32, 0.63),
+    (float("inf"), 0.25, 0.60),
 )
 #: A text fails if more than this share of its chunks lies outside the bands.
-BAD_CHUNKS = 0.5
+BAD_CHUNKS = 0.1
 MIN_WORDS = 50
 MAX_REPEAT_PCT = 50
 
@@ -63,7 +65,9 @@ def measure(text: str | None, packer: zstandard.ZstdCompressor) -> tuple:
     spaces = len(data) - len(data.translate(None, _SPACE))
     lines = [line for line in data.split(b"\n") if line.strip()]
     packed = len(packer.compress(data)) if data else 0
-    chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
+    # A short rest says little by itself, so it belongs to the chunk before it.
+    starts = range(0, max(1, len(data) - CHUNK_BYTES // 2 + 1), CHUNK_BYTES)
+    chunks = [data[i:j] for i, j in zip(starts, [*starts[1:], len(data)])]
     bad = 0 if len(chunks) < 2 else sum(not in_band(len(c), len(packer.compress(c))) for c in chunks) / len(chunks)
     return (len(words), len(text or "") - spaces, len(data) - len(data.translate(None, _SYMBOLS)),
             len(lines) - len(set(lines)), repeated_words(words), packed / len(data) if data else 0.0, float(bad),

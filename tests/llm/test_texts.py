@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -76,6 +77,25 @@ def test_rules_count_and_judge_odd_texts(spark):
     assert [r.kept for r in rows] == [False] * 9 + [True, False]
 
 
+def test_noise_is_rejected_at_each_length_and_inside_long_texts(spark):
+    rng = random.Random(7)
+    names = ["".join(rng.choices("etaoinshrdlu", range(12, 0, -1), k=rng.randint(2, 9))) for _ in range(300)]
+
+    def noise(size):  # random bytes in base64, made up for this test
+        coded = base64.b64encode(rng.randbytes(size)).decode()
+        return "\n".join(coded[i:i + 12] for i in range(0, len(coded), 12))[:size]
+
+    def prose(size):
+        return " ".join(rng.choices(names, k=size))[:size]
+
+    sizes = [900, 2000, 4096, 20_000, 200_000]
+    mixed = prose(12_000) + "\n" + noise(6000) + "\n" + prose(2000)
+    texts = [*map(noise, sizes), mixed, *map(prose, sizes), prose(4096 * 2 + 5)]
+    rows = compression.apply_rules(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in rows)
+    assert [r.kept for r in rows] == [False] * 6 + [True] * 6
+
+
 def test_piece_counts_equal_greedy_matching(spark):
     pieces = [b" ", b"a", b"b", b" ab", b"abc", b"bca", b" abca", b"c", b"cab"]
     counter = word_pieces.PieceCounter(pieces)
