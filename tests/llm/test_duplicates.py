@@ -101,6 +101,25 @@ def test_repeated_passages_are_found_inside_other_text(spark):
     assert left[2].text == "".join(texts[2][p.start:p.end] for p in left[2].pieces) == f"{own[3]}\n {own[4]}"
 
 
+def test_passages_inside_sentences_and_beside_edits_are_found(spark):
+    rng = random.Random(8)
+
+    def words(count):
+        return " ".join(rng.choices(WORDS, k=count))
+
+    texts = []
+    for size in [50] * 30 + [80] * 10:
+        shared = words(size // 2) + ". " + words(size - size // 2)
+        texts += [f"{words(30)} {shared} {words(30)}.", f"{words(9)}. {words(20)} {shared} {words(40)}."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in passages.repeated_passages(docs).collect()}
+    assert sorted(found) == list(range(1, len(texts), 2))
+    for i, row in found.items():
+        assert row.kept_doc_id == i - 1
+        assert texts[i][row.start:row.end] in texts[i - 1]
+        assert row.words >= (50 if i < 60 else 80) - 22
+
+
 def test_lines_with_small_edits_are_one_group(spark):
     base = " ".join("word" + "abcdefghij"[i % 10] * (i % 7 + 1) for i in range(300))
     near = base.replace("wordb", "worda", 1)
