@@ -169,6 +169,22 @@ def test_archive_round_trip_and_audit(spark):
     assert {(r.record_id, r.status) for r in gone} == {("<urn:page:7>", "changed"), ("<urn:page:9>", "missing")}
 
 
+def test_each_damaged_stored_byte_is_one_changed_record():
+    records = [f"WARC/1.0\r\nWARC-Record-ID: <r{i}>\r\nContent-Length: 9\r\n\r\nbody {i:04}\r\n\r\n".encode()
+               for i in range(3)]
+    packed = [warc.pack(r) for r in records]
+    whole = list(warc.stored_records(b"".join(packed)))
+    assert [r[2] for r in whole] == ["<r0>", "<r1>", "<r2>"]
+    assert [r[:3] for r in warc.stored_records(warc.pack(b"".join(records)))] == [r[:3] for r in whole]
+    for hit in range(3):
+        for at in range(len(packed[hit])):
+            bad = bytearray(packed[hit])
+            bad[at] ^= 0x41  # damage made up for this test
+            rows = list(warc.stored_records(b"".join([*packed[:hit], bytes(bad), *packed[hit + 1:]])))
+            assert [i for i in range(3) if rows[i] != whole[i]] == [hit], (hit, at)
+            assert [r[0] for r in rows] == [r[0] for r in whole], (hit, at)
+
+
 def test_pipeline_keeps_the_columns_until_the_token_files(spark, data_root):
     _tokenizer("byte_bpe_50k.json")
     folder = str(data_root / "odd")
