@@ -165,16 +165,20 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, radi
 def keep_one_of_each_group(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` without near-duplicates: the document with the smallest id of each group stays, as one row.
 
-    Documents without an id belong to no group and stay.
+    Documents without an id belong to no group and stay.  Where ids repeat, rows are told apart by their fingerprints
+    too, so that different texts with one id do not replace each other.
     """
     found = written(near_duplicates(docs, shingle_words=shingle_words, radius=radius), "groups")
-    extra = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti")
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.unionByName(kept.where("doc_id is null"))
+    named = found.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    nodes = named.select("bits", F.col("bits").alias("node")).distinct()
+    groups = connected_components(near_links(nodes, radius)).toDF("bits", "group")
+    first = (named.join(groups, "bits", "left").groupBy(F.coalesce("group", "bits"))
+             .agg(F.min(F.struct("doc_id", F.col("bits").alias("_bits"))).alias("first")).select("first.*"))
+    rows = docs.where("doc_id is not null").withColumn("_bits", fingerprint(F.col("text"), shingle_words))
+    kept = rows.join(first, ["doc_id", "_bits"], "left_semi").dropDuplicates(["doc_id", "_bits"])
+    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

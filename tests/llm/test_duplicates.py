@@ -55,6 +55,13 @@ def test_one_document_of_each_group_stays_also_among_repeated_rows(spark):
     assert simhash.keep_one_of_each_group(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_different_texts_that_share_an_id_do_not_replace_each_other(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "other words here now"), (3, "more of this"), (3, "something else again"),
+            (3, "more of this")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2], rows[3], rows[4]]
+
+
 def test_large_tiles_connect_what_all_pairs_connect(spark):
     rng = np.random.default_rng(2)
     seeds = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
