@@ -133,9 +133,16 @@ def test_lines_with_small_edits_are_one_group(spark):
     texts = [f"{base}\nshort line", f"other text of six words here\n{near}", f"{base.upper()} 12!", None, "short line"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = fuzzy_lines.repeated_lines(docs)
-    assert {(r.doc_id, r.line_no, r.kept_doc_id, r.kept_line_no) for r in found.collect()} == {(1, 1, 0, 0), (2, 0, 0, 0)}
+    assert {(r.doc_id, r.line_no, r.kept_doc_id, r.kept_line_no) for r in found.collect()} == {
+        (1, 1, 0, 0), (2, 0, 0, 0), (4, 0, 0, 1)}
     left = {r.doc_id: r.text for r in fuzzy_lines.remove_lines(docs, found).collect()}
-    assert left == {0: texts[0], 1: "other text of six words here", 2: "", 3: None, 4: "short line"}
+    assert left == {0: texts[0], 1: "other text of six words here", 2: "", 3: None, 4: ""}
+
+
+def test_short_lines_match_exactly_and_letters_count_where_no_spaces_are(spark):
+    texts = ["Read more", "read more!", "read mare", "--", "--", "今日は天気がとても良いので散歩に行きます", "今日は天気がとても悪いので散歩に行きます"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.kept_doc_id) for r in fuzzy_lines.repeated_lines(docs).collect()} == {(1, 0), (6, 5)}
 
 
 def test_lines_of_usual_length_are_found_with_a_word_replaced_added_or_left_out(spark):
