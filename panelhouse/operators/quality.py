@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelhouse.schema import TableSpec
@@ -34,24 +34,25 @@ def tag_report(tagged: DataFrame, job: str, reason_col: str = "reason",
     )
 
 
-def report_rows(spark: SparkSession, job: str, counts: dict[str | None, int]) -> DataFrame:
-    rows = [(job, LOADED if r is None else SKIPPED, r, int(n)) for r, n in counts.items() if n]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def constraint_violations(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
+def constraint_violations(tables: dict[str, DataFrame], specs: dict[str, TableSpec],
+                          misfits: DataFrame | None = None) -> DataFrame:
     """Not-null, unique, foreign-key, length and precision failures.
 
     One row per (table, rule, column) with a positive count.  Each table is
     scanned once for its row-level rules (all ``count_if`` in one aggregate);
     uniqueness is a grouped count over the key (NULL key parts compare equal,
     as ``groupBy`` does); foreign keys are anti-joins against parent ids.
+    Written tables hold only measures that fit, so those that did not come
+    from ``misfits``: ``table_name``, ``column_name`` and ``rows``.
     """
     frames = []
+    if misfits is not None:
+        frames.append(misfits.groupBy("table_name", F.lit("precision").alias("rule"), "column_name")
+                      .agg(F.sum("rows").cast("bigint").alias("violations")))
     for name, spec in specs.items():
         df = tables[name]
         checks = []
@@ -60,9 +61,6 @@ def constraint_violations(tables: dict[str, DataFrame], specs: dict[str, TableSp
                 checks.append(("not_null", c.name, F.count_if(F.col(c.name).isNull())))
             if c.max_len is not None:
                 checks.append(("length", c.name, F.count_if(F.length(c.name) > c.max_len)))
-            if c.dtype.startswith("decimal"):
-                fits = F.col(c.name).try_cast(c.dtype)
-                checks.append(("precision", c.name, F.count_if(F.col(c.name).isNotNull() & fits.isNull())))
         row = df.agg(*[expr.alias(f"c{i}") for i, (_, _, expr) in enumerate(checks)])
         stack = F.array(*[
             F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),

@@ -11,8 +11,10 @@ outer join per changed table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,24 +36,35 @@ from panelhouse.sources.landed import (
     COUNTRY_ALIASES, COUNTRY_RECORD, INDICATOR_RECORD, LandedInputs, flatten_pages,
     pages_without_records, survey_roles,
 )
-from panelhouse.sources.staging import stage_once
+from panelhouse.sources.staging import first_available, stage_csv, stage_once
+
+if TYPE_CHECKING:
+    from panelhouse.plans.warehouse import Warehouse
 
 ORDER_LINE = ["landed_at", "file_name", "line_no"]
 
+# Why a row is skipped whose measure does not fit the declared decimal.
+TOO_LARGE = "too large"
+
 
 @dataclass
 class LoadState:
     """The star as the previous job left it, plus run-wide settings."""
 
-    spark: SparkSession
+    star: Warehouse
     raw: LandedInputs
-    tables: dict[str, DataFrame]
-    rows: dict[str, int]
     run_ts: datetime
     stage_dir: str
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.star.spark
+
     def t(self, name: str) -> DataFrame:
-        return self.tables[name]
+        return self.star.table(name)
+
+    def rows(self, name: str) -> int:
+        return self.star.rows(name)
 
     @property
     def stamp(self) -> Column:
@@ -106,7 +119,7 @@ SEEDED_YEARS = sorted(set(seeds.REPORTING_YEARS) | set(seeds.SURVEY_YEARS))
 
 def _known_years(st: LoadState) -> DataFrame:
     return small_side(st.t("dim_year").select("year", F.col("is_projection").alias("_year_proj")),
-                      st.rows.get("dim_year"))
+                      st.rows("dim_year"))
 
 
 def population_rows(st: LoadState, df: DataFrame, source: str) -> DataFrame:
@@ -120,31 +133,54 @@ def population_rows(st: LoadState, df: DataFrame, source: str) -> DataFrame:
     return conform(out, FACT_POPULATION)
 
 
-def _population_slices(st: LoadState, source: str) -> tuple[DataFrame, DataFrame]:
-    """The population fact split into the rows of ``source`` and all other rows.
+def population_part(source: str) -> str:
+    """The part of the population fact that holds the rows of ``source``.
 
-    ``source`` is part of the natural key, so a batch of one source can only
-    match rows of that source.  Merges and anti-joins therefore shuffle just
-    that slice, which the source partitioning lets the scan read alone, and
-    the other sources' rows pass through to the write without a shuffle.
+    ``source`` is part of the natural key, so a batch of one source can only match rows of that part.  Merges and
+    anti-joins read and write it alone.
     """
-    fact = st.t("fact_religious_population")
-    same = F.col("source").eqNullSafe(F.lit(source))
-    return fact.where(same), fact.where(~same)
+    return f"fact_religious_population/{source}"
 
 
 def _merge_population(st: LoadState, batch: DataFrame, source: str, policy: dict[str, str]) -> DataFrame:
-    """Upsert a batch of one source into the population fact."""
-    mine, others = _population_slices(st, source)
-    merged = merge(mine, batch, list(FACT_POPULATION.natural_key), policy, {"loaded_at": st.stamp})
-    return merged.unionByName(others)
+    """The part of ``source`` after an upsert of a batch of that source."""
+    return merge(st.t(population_part(source)), batch, list(FACT_POPULATION.natural_key), policy,
+                 {"loaded_at": st.stamp})
 
 
 def _append_population(st: LoadState, batch: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
-    """Insert the rows of a one-source batch whose key is not loaded yet."""
-    mine, _ = _population_slices(st, source)
+    """The part of ``source`` with the batch rows whose key is not loaded yet, and those rows."""
+    mine = st.t(population_part(source))
     fresh = missing_keys(batch, mine, list(FACT_POPULATION.natural_key))
-    return st.t("fact_religious_population").unionByName(fresh), fresh
+    return mine.unionByName(fresh), fresh
+
+
+def _report(job: str, *parts: DataFrame) -> DataFrame:
+    """The load report from rows with a ``reason`` (NULL if loaded) and how many input rows they stand for, ``w``."""
+    return tag_report(union_all([p.select("reason", "w") for p in parts]), job, weight_col="w")
+
+
+def _chosen(best: DataFrame) -> list[DataFrame]:
+    """Report rows of winners: one input row is loaded, the other ``_n - 1`` are superseded."""
+    return [best.select(F.lit(None).cast("string").alias("reason"), F.lit(1).alias("w")),
+            best.select(F.lit("superseded").alias("reason"), (F.col("_n") - 1).alias("w"))]
+
+
+def _skipped(rows: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Report rows of input rows that are skipped for their ``reason``."""
+    return rows.where(F.col("reason").isNotNull()).select("reason", (F.lit(1) if weight is None else weight).alias("w"))
+
+
+def _misfits(rows: DataFrame, table: str, column: str, value: Column, weight: Column | None = None) -> DataFrame:
+    """The raw measures among ``rows`` that were skipped because they do not fit ``column``."""
+    return (rows.where(F.col("reason") == TOO_LARGE)
+            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "iso3", "year",
+                    value.cast("string").alias("value"), (F.lit(1) if weight is None else weight).alias("rows")))
+
+
+def _fits_share(value: Column) -> Column:
+    """Whether a percentage fits its column, also when it is rounded to two places first."""
+    return value.isNull() | to_decimal(value, 5, 2).isNotNull() & to_decimal(value, 6, 3).isNotNull()
 
 
 def _file_kind(path: Column) -> Column:
@@ -175,6 +211,10 @@ def load_dimensions(st: LoadState) -> StepOutput:
 
 # -- load_key_figures --------------------------------------------------------------
 
+def _published_misfits(rows: DataFrame) -> DataFrame:
+    return _misfits(rows, "fact_religious_population", "affiliated_pct_country", F.col("pct"))
+
+
 def load_key_figures(st: LoadState) -> StepOutput:
     """World and regional counts; later input rows win; unknown codes become countries."""
     src = st.raw.in_input_order("published_figures").where(F.col("figure_set") == "key_figures")
@@ -182,7 +222,8 @@ def load_key_figures(st: LoadState) -> StepOutput:
             .withColumn("iso3", recode(F.col("code"), seeds.KEY_FIGURE_RECODES))
             .join(_known_years(st).where(F.col("year").isin(*SEEDED_YEARS)), "year", "left"))
     rows = rows.withColumn("reason", F.when(F.col("religion_name").isNull(), "unknown category")
-                           .when(F.col("_year_proj").isNull(), "unknown year"))
+                           .when(F.col("_year_proj").isNull(), "unknown year")
+                           .when(~_fits_share(F.col("pct")), TOO_LARGE))
     ok = rows.where(F.col("reason").isNull())
     best = winners(ok, ["iso3", "religion_name", "year"], ["_file", "_row"],
                    ["count", "pct", "_year_proj"], latest=True, count_as="_n")
@@ -196,17 +237,11 @@ def load_key_figures(st: LoadState) -> StepOutput:
     fact = _merge_population(st, batch, seeds.SRC_KEY, {"affiliated_count": OVERWRITE,
                                                          "affiliated_pct_country": OVERWRITE,
                                                          "is_projection": OVERWRITE})
-    report = union_all([
-        tag_report(rows.where(F.col("reason").isNotNull()), "load_key_figures"),
-        tag_report(best.select(F.lit(None).cast("string").alias("reason"), F.lit(1).alias("w")),
-                   "load_key_figures", weight_col="w"),
-        tag_report(best.select(F.lit("superseded").alias("reason"), (F.col("_n") - 1).alias("w")),
-                   "load_key_figures", weight_col="w"),
-    ])
+    report = _report("load_key_figures", _skipped(rows), *_chosen(best))
     out_cols = ["iso3", "religion_name", "year", "affiliated_count", "affiliated_pct_country", "source",
                 "is_projection"]
-    return StepOutput({"dim_country": dim_country, "fact_religious_population": fact},
-                      batch.select(*out_cols), report)
+    return StepOutput({"dim_country": dim_country, population_part(seeds.SRC_KEY): fact},
+                      batch.select(*out_cols), report, {"misfits": _published_misfits(rows)})
 
 
 # -- load_wide_projections -----------------------------------------------------------
@@ -241,7 +276,7 @@ def load_wide_projections(st: LoadState) -> StepOutput:
               .withColumn("_count", parse_number(F.col("cell"), integral=True)))
     tagged = resolve_name(tagged, F.col("_name"), known, None)
     is_agg = F.col("_name").isNull() | F.lower(F.col("_name")).isin(*_AGGREGATE_NAMES)
-    tagged = tagged.withColumn(
+    cells_tagged = tagged.withColumn(
         "reason",
         F.when(is_agg, "aggregate row")
         .when(F.col("iso3").isNull(), "unknown country")
@@ -249,6 +284,8 @@ def load_wide_projections(st: LoadState) -> StepOutput:
         .when(F.col("_hyear").isNotNull() & ~F.col("_hyear").isin(*seeds.PROJECTION_SHEET_YEARS), "unknown year")
         .when(F.col("_chosen").isNull(), "superseded header")
         .when(F.col("_count").isNull(), "bad number"))
+    tagged = stage_once(st.spark, f"{st.stage_dir}/projection_cells", lambda: cells_tagged.select(
+        "sheet", "row_no", "header", "country", "religion_name", "iso3", "_count", "reason"))
     ok = tagged.where(F.col("reason").isNull())
     cand = ok.join(small_side(chosen, None), ["sheet", "header", "religion_name"])
     best = winners(cand, ["iso3", "religion_name", "year"], ["sheet", "row_no"], ["sheet", "row_no", "header", "_count"])
@@ -272,7 +309,7 @@ def load_wide_projections(st: LoadState) -> StepOutput:
                  .agg(F.count(F.lit(1)).alias("rows"))
                  .select(F.lit("load_wide_projections").alias("job"), "entity",
                          F.lit(None).cast("string").alias("code"), "rows"))
-    return StepOutput({"fact_religious_population": fact, "dim_year": dim_year, "dim_country": dim_country},
+    return StepOutput({population_part(seeds.SRC_PROJECTIONS): fact, "dim_year": dim_year, "dim_country": dim_country},
                       batch.select("iso3", "religion_name", "year", "affiliated_count", "source", "is_projection"),
                       tag_report(final, "load_wide_projections"), {"unmatched": unmatched})
 
@@ -338,21 +375,37 @@ def load_entity_metadata(st: LoadState) -> StepOutput:
 # -- load_indicators ----------------------------------------------------------------------
 
 def indicator_records(pages: DataFrame) -> DataFrame:
-    """One row per record of the landed indicator pages: raw country code, year and value."""
-    return flatten_pages(pages, INDICATOR_RECORD, ["page_id", "indicator", "fetched_at"]).select(
-        "page_id", "indicator", "fetched_at", F.col("country.id").alias("country_code"),
+    """One row per record of the landed indicator pages: raw country code, year and value.
+
+    A page without records gives one row without a position ``pos``.
+    """
+    return flatten_pages(pages, INDICATOR_RECORD, ["page_id", "indicator", "fetched_at"], outer=True).select(
+        "page_id", "indicator", "fetched_at", "pos", F.col("country.id").alias("country_code"),
         year_of(F.col("date")).alias("year"), nan_to_null(F.col("value")).alias("value"))
 
 
-def _indicator_records(st: LoadState) -> DataFrame:
-    return indicator_records(st.raw.table("indicator_pages"))
+def _media_decimal(value: Column, column: str) -> Column:
+    return to_decimal(value, 6 if column == "internet_pct" else 7, 2)
 
 
 def latest_indicators(records: DataFrame) -> DataFrame:
-    """Per raw country code and year, each indicator's latest non-null value with its place in the fetch order."""
+    """Per raw country code and year, each indicator's latest value that fits, with its place in the fetch order.
+
+    Counts of records go with it, so that a load report need not parse the pages again: ``n_`` with such a value,
+    ``large_`` with a value that does not fit its column, ``n_null`` without a value, ``n_empty`` pages without records.
+    Records without a year, or of no known indicator, have groups too.
+    """
     order = F.struct("fetched_at", "page_id", "value")
-    aggs = [F.max(F.when(F.col("indicator") == code, order)).alias(col) for code, col in seeds.INDICATORS.items()]
-    return records.where("value is not null and year is not null").groupBy("country_code", "year").agg(*aggs)
+    aggs = [F.count_if(F.col("pos").isNull()).alias("n_empty"),
+            F.count_if(F.col("pos").isNotNull() & F.col("value").isNull()).alias("n_null"),
+            F.count_if(F.col("value").isNotNull() & ~F.col("indicator").isin(*seeds.INDICATORS)).alias("n_other")]
+    for code, col in seeds.INDICATORS.items():
+        mine = (F.col("indicator") == code) & F.col("value").isNotNull()
+        fits = _media_decimal(F.col("value"), col).isNotNull()
+        aggs += [F.max(F.when(mine & fits, order)).alias(col), F.count_if(mine & fits).alias(f"n_{col}"),
+                 F.count_if(mine & ~fits).alias(f"large_{col}"),
+                 F.max(F.when(mine & ~fits, F.col("value"))).alias(f"largest_{col}")]
+    return records.groupBy("country_code", "year").agg(*aggs)
 
 
 def stage_indicator_wide(st: LoadState) -> DataFrame:
@@ -362,18 +415,22 @@ def stage_indicator_wide(st: LoadState) -> DataFrame:
     order, so codes that resolve to the same country can be reduced again.
     """
     return stage_once(st.spark, f"{st.stage_dir}/indicator_wide",
-                      lambda: latest_indicators(_indicator_records(st)))
+                      lambda: latest_indicators(indicator_records(st.raw.table("indicator_pages"))))
+
 
+def media_tables(st: LoadState, wide: DataFrame, known: Warehouse | None = None) -> tuple[dict[str, DataFrame],
+                                                                                       DataFrame]:
+    """The media fact and the year dimension after merging a wide indicator table, and the merged rows.
 
-def media_tables(st: LoadState, wide: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The media fact and the year dimension after merging a wide indicator table, and the merged rows."""
-    resolved = resolve_code(wide, F.col("country_code"), st.t("dim_country"), st.rows.get("dim_country"))
-    ok = resolved.where(F.col("iso3").isNotNull())
+    Countries are those of ``known``, by default those of the star itself.
+    """
+    known = known or st.star
+    resolved = resolve_code(wide, F.col("country_code"), known.table("dim_country"), known.rows("dim_country"))
+    ok = resolved.where(F.col("iso3").isNotNull() & F.col("year").isNotNull())
     per_key = ok.groupBy("iso3", "year").agg(*[F.max(c).alias(c) for c in seeds.INDICATORS.values()])
     batch = per_key.select(
         "iso3", "year",
-        *[to_decimal(F.col(f"{c}.value"), 7 if c != "internet_pct" else 6, 2).alias(c)
-          for c in seeds.INDICATORS.values()])
+        *[_media_decimal(F.col(f"{c}.value"), c).alias(c) for c in seeds.INDICATORS.values()])
     batch = batch.where(F.coalesce(*MEDIA_COLUMNS).isNotNull())
     batch = (batch.withColumn("source", F.lit(seeds.SRC_MEDIA))
              .withColumn("country_id", surrogate_id("iso3")).withColumn("year_id", surrogate_id("year"))
@@ -386,45 +443,90 @@ def media_tables(st: LoadState, wide: DataFrame) -> tuple[dict[str, DataFrame],
 
 def load_indicators(st: LoadState) -> StepOutput:
     """Four media indicators, one row per country and year, merged by coalescing."""
-    tables, batch = media_tables(st, stage_indicator_wide(st))
-    dim = st.t("dim_country")
-    # Report at record level: null values, unknown countries, superseded fetches.
-    recs = _indicator_records(st)
-    known = resolve_code(recs.where(F.col("value").isNotNull()), F.col("country_code"), dim,
-                         st.rows.get("dim_country"))
-    kept = known.where(F.col("iso3").isNotNull() & F.col("year").isNotNull())
-    per_series = kept.groupBy("iso3", "year", "indicator").agg(F.count(F.lit(1)).alias("_n"))
-    report = union_all([
-        tag_report(recs.where(F.col("value").isNull()).select(F.lit("null value").alias("reason")),
-                   "load_indicators"),
-        tag_report(known.where(F.col("iso3").isNull() | F.col("year").isNull())
-                   .select(F.when(F.col("year").isNull(), "bad year").otherwise("unknown country").alias("reason")),
-                   "load_indicators"),
-        tag_report(per_series.select(F.lit(None).cast("string").alias("reason"), F.lit(1).alias("w")),
-                   "load_indicators", weight_col="w"),
-        tag_report(per_series.select(F.lit("superseded").alias("reason"), (F.col("_n") - 1).alias("w")),
-                   "load_indicators", weight_col="w"),
-        tag_report(pages_without_records(st.raw.table("indicator_pages"), INDICATOR_RECORD)
-                   .select(F.lit("no records").alias("reason")), "load_indicators"),
-    ])
-    return StepOutput(tables, batch.select("iso3", "year", *MEDIA_COLUMNS, "source"), report)
+    wide = stage_indicator_wide(st)
+    tables, batch = media_tables(st, wide)
+    known = resolve_code(wide, F.col("country_code"), st.t("dim_country"), st.rows("dim_country"))
+    each = known.select("iso3", "year", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"n_{c}").alias("n"), F.col(f"large_{c}").alias("large"),
+                 F.col(f"largest_{c}").alias("largest")) for c in seeds.INDICATORS.values()])))
+    each = each.withColumn("reason", F.when(F.col("year").isNull(), "bad year")
+                           .when(F.col("iso3").isNull(), "unknown country"))
+    best = (each.where(F.col("reason").isNull() & (F.col("n") > 0)).groupBy("iso3", "year", "column")
+            .agg(F.sum("n").alias("_n")))
+    large = each.where(F.col("reason").isNull() & (F.col("large") > 0)).withColumn("reason", F.lit(TOO_LARGE))
+    report = _report(
+        "load_indicators", *_chosen(best), _skipped(each, F.col("n") + F.col("large")), _skipped(large, F.col("large")),
+        *(known.select(F.lit(reason).alias("reason"), F.col(n).alias("w"))
+          for reason, n in (("null value", "n_null"), ("no records", "n_empty"), ("unknown indicator", "n_other"))))
+    misfits = large.select(F.lit("fact_media_penetration").alias("table_name"), F.col("column").alias("column_name"),
+                           "iso3", "year", F.col("largest").cast("string").alias("value"), F.col("large").alias("rows"))
+    return StepOutput(tables, batch.select("iso3", "year", *MEDIA_COLUMNS, "source"), report, {"misfits": misfits})
 
 
 # -- share sheets -------------------------------------------------------------------------
 
-def _unmatched_lines(lines: DataFrame, job: str, skipped: Column) -> DataFrame:
-    """Sheet lines per entity and code as found that the job ``skipped`` for want of a country.
+# Kinds of share sheets: the share columns of each and their categories.
+SHEET_SHARES = {
+    **{kind: {column: category} for kind, (column, category) in seeds.SINGLE_SHEETS.items()},
+    "aggregate": {"any_religion": seeds.ANY_RELIGION[0]},
+    "multi": seeds.MULTI_SHEET_COLUMNS,
+}
+
+
+def stage_share_cells(st: LoadState) -> DataFrame:
+    """What the share sheets say: one row per kind, entity, code, year and category as found.
+
+    ``first`` and ``last`` are the earliest and latest line with a share that fits.  ``n`` counts such lines,
+    ``n_null`` those without a share and ``n_large`` those with one that does not fit, of which ``largest`` is one.
+    All loads and reports of share sheets read this table; the sheets themselves are read once.
+    """
+    def build() -> DataFrame:
+        kind = _file_kind(F.col("file_name"))
+        cells = F.coalesce(*[
+            F.when(kind == name, F.array(*[F.struct(F.lit(category).alias("religion_name"),
+                                                    nan_to_null(F.col(column)).alias("share"))
+                                           for column, category in columns.items()]))
+            for name, columns in SHEET_SHARES.items()])
+        lines = st.raw.table("share_sheets").select(
+            kind.alias("kind"), "entity", "code", year_of(F.col("year")).alias("year"), *ORDER_LINE, F.inline(cells))
+        share, line = F.col("share"), F.struct(*ORDER_LINE, "share")
+        good, large = share.isNotNull() & _fits_share(share), ~_fits_share(share)
+        return lines.groupBy("kind", "entity", "code", "year", "religion_name").agg(
+            F.min(F.when(good, line)).alias("first"), F.max(F.when(good, line)).alias("last"),
+            F.count_if(good).alias("n"), F.count_if(share.isNull()).alias("n_null"),
+            F.count_if(large).alias("n_large"), F.max(F.when(large, share)).alias("largest"))
+
+    return stage_once(st.spark, f"{st.stage_dir}/share_cells", build)
+
+
+def _unmatched_lines(cells: DataFrame, job: str) -> DataFrame:
+    """Sheet lines per entity and code as found that the job skipped for want of a country.
 
     Total and world lines are left out on purpose and do not count.
     """
     total = (F.coalesce(F.lower(strip_edges("entity")), F.lit("")).isin("total", "world")
              | F.coalesce(F.upper(strip_edges("code")), F.lit("")).isin("OWID_WRL"))
-    return (lines.where(skipped & ~total).groupBy("entity", "code").agg(F.count(F.lit(1)).alias("rows"))
+    # A line of a multi-category sheet has a cell for each category; the first one stands for the line.
+    one = (F.col("kind") != "multi") | (F.col("religion_name") == next(iter(seeds.MULTI_SHEET_COLUMNS.values())))
+    lines = cells.where(F.col("reason").isin("bad code", "unknown country") & ~total & one)
+    return (lines.groupBy("entity", "code").agg(F.sum(_all_lines()).alias("rows"))
             .select(F.lit(job).alias("job"), "entity", "code", "rows"))
 
 
-def _share_lines(st: LoadState) -> DataFrame:
-    return st.raw.table("share_sheets").withColumn("_kind", _file_kind(F.col("file_name")))
+def _all_lines() -> Column:
+    return F.col("n") + F.col("n_null") + F.col("n_large")
+
+
+def _cell_outcomes(cells: DataFrame) -> list[DataFrame]:
+    """Report rows of all skipped lines among cells with a ``reason``, NULL where nothing but the share may be wrong."""
+    fine = cells.where(F.col("reason").isNull())
+    return [_skipped(cells, _all_lines()), fine.select(F.lit("null share").alias("reason"), F.col("n_null").alias("w")),
+            fine.select(F.lit(TOO_LARGE).alias("reason"), F.col("n_large").alias("w"))]
+
+
+def _cell_misfits(cells: DataFrame) -> DataFrame:
+    large = cells.where(F.col("reason").isNull() & (F.col("n_large") > 0)).withColumn("reason", F.lit(TOO_LARGE))
+    return _misfits(large, "fact_religious_population", "affiliated_pct_country", F.col("largest"), F.col("n_large"))
 
 
 def stage_share_wide(st: LoadState) -> DataFrame:
@@ -435,41 +537,65 @@ def stage_share_wide(st: LoadState) -> DataFrame:
     country can be reduced again after resolution.
     """
     def build() -> DataFrame:
-        lines = _share_lines(st).where(F.col("_kind").isin(*seeds.SINGLE_SHEETS))
-        code = normalise_code(F.col("code"))
-        lines = lines.withColumn("_code", code).withColumn("year_int", year_of(F.col("year")))
+        cells = stage_share_cells(st).withColumn("_code", normalise_code(F.col("code")))
+        line = F.struct(*[F.col(f"last.{c}").alias(c) for c in ORDER_LINE], F.col("last.share").alias("share"), "entity")
         aggs = []
-        for kind, (col, _) in seeds.SINGLE_SHEETS.items():
-            share = nan_to_null(F.col(col))
-            valid = (F.col("_kind") == kind) & share.isNotNull()
-            aggs.append(F.max(F.when(valid, F.struct(*[F.col(c) for c in ORDER_LINE], share.alias("share"),
-                                                     F.col("entity")))).alias(kind))
-            aggs.append(F.count_if(valid).alias(f"n_{kind}"))
-        return (lines.where(F.col("_code").isNotNull() & (F.length("_code") <= 3) & F.col("year_int").isNotNull())
-                .groupBy(F.col("_code").alias("code"), F.col("year_int").alias("year")).agg(*aggs))
+        for kind in seeds.SINGLE_SHEETS:
+            valid = (F.col("kind") == kind) & (F.col("n") > 0)
+            aggs += [F.max(F.when(valid, line)).alias(kind),
+                     F.sum(F.when(valid, F.col("n")).otherwise(0)).alias(f"n_{kind}")]
+        return (cells.where(F.col("kind").isin(*seeds.SINGLE_SHEETS) & F.col("_code").isNotNull()
+                            & (F.length("_code") <= 3) & F.col("year").isNotNull())
+                .groupBy(F.col("_code").alias("code"), "year").agg(*aggs))
 
     return stage_once(st.spark, f"{st.stage_dir}/share_wide", build)
 
 
-def _population(st: LoadState) -> DataFrame:
-    pop = st.raw.table("population_rows")
-    pop = pop.select(strip_edges("entity").alias("_entity"), year_of(F.col("year")).alias("year"),
-                     parse_number(F.col("population"), integral=True).alias("_pop"), *ORDER_LINE)
-    return pop
-
-
-def load_shares_with_population(st: LoadState) -> StepOutput:
-    """Country shares of three categories with derived counts and totals."""
-    wide = stage_share_wide(st)
-    dim = st.t("dim_country")
-    paired = wide.select("code", "year", *[F.struct(F.col(k).alias("w"), F.col(f"n_{k}").alias("n")).alias(k)
-                                           for k in seeds.SINGLE_SHEETS])
-    long = (unpivot_columns(paired, ["code", "year"],
-                            {kind: cat for kind, (_, cat) in seeds.SINGLE_SHEETS.items()},
+def single_sheet_shares(st: LoadState) -> DataFrame:
+    """Shares of the single-category sheets: code, year, category, winning line ``w`` and number of lines ``n``."""
+    paired = stage_share_wide(st).select("code", "year", *[
+        F.struct(F.col(k).alias("w"), F.col(f"n_{k}").alias("n")).alias(k) for k in seeds.SINGLE_SHEETS])
+    return (unpivot_columns(paired, ["code", "year"], {kind: cat for kind, (_, cat) in seeds.SINGLE_SHEETS.items()},
                             value_name="p", label_name="religion_name")
             .select("code", "year", "religion_name", F.col("p.w").alias("w"), F.col("p.n").alias("n"))
             .where(F.col("w").isNotNull()))
-    long = resolve_code(long, F.col("code"), dim, st.rows.get("dim_country"), out="_iso3")
+
+
+def aggregate_sheet_shares(st: LoadState) -> DataFrame:
+    """Shares of the aggregate sheets in the same form, from a CSV stage that people can read and correct too."""
+    def build() -> DataFrame:
+        cells = stage_share_cells(st).withColumn("_code", normalise_code(F.col("code"))).where(
+            (F.col("kind") == "aggregate") & (F.length("_code") <= 3) & F.col("year").isNotNull() & (F.col("n") > 0))
+        best = cells.groupBy("_code", "year").agg(F.max(F.struct("last", "entity")).alias("w"), F.sum("n").alias("n"))
+        return best.select(F.col("_code").alias("code"), "year", "w.last.*", "w.entity", "n")
+
+    sheet = stage_csv(st.spark, f"{st.stage_dir}/aggregate_shares", build)
+    return sheet.select("code", "year", F.lit(seeds.ANY_RELIGION[0]).alias("religion_name"),
+                        F.struct(*ORDER_LINE, "share", "entity").alias("w"), "n")
+
+
+def stage_population(st: LoadState) -> DataFrame:
+    """Per entity and year, the latest line with a population and the numbers of lines with (``n``) and without one."""
+    def build() -> DataFrame:
+        lines = st.raw.table("population_rows").select(
+            strip_edges("entity").alias("_entity"), year_of(F.col("year")).alias("year"),
+            parse_number(F.col("population"), integral=True).alias("_pop"), *ORDER_LINE)
+        good = F.col("_pop").isNotNull() & F.col("year").isNotNull()
+        return lines.groupBy("_entity", "year").agg(
+            F.max(F.when(good, F.struct(*ORDER_LINE, "_pop"))).alias("w"), F.count_if(good).alias("n"),
+            F.count_if(~good).alias("n_bad"))
+
+    return stage_once(st.spark, f"{st.stage_dir}/population", build)
+
+
+def load_shares(st: LoadState, job: str, choices: dict[str, Callable[[], DataFrame]]) -> StepOutput:
+    """Country shares with derived counts and totals, from the first of ``choices`` that has any.
+
+    ``choices`` are relations by the kinds of their sheets, separated by spaces.
+    """
+    kinds, long = first_available(choices)
+    dim = st.t("dim_country")
+    long = resolve_code(long, F.col("code"), dim, st.rows("dim_country"), out="_iso3")
     long = long.withColumn("iso3", F.coalesce(F.col("_iso3"),
                                               F.when(F.col("code").rlike("^[A-Z]{3}$"), F.col("code"))))
     created = long.where(F.col("_iso3").isNull() & F.col("iso3").isNotNull())
@@ -480,51 +606,48 @@ def load_shares_with_population(st: LoadState) -> StepOutput:
         ORDER_LINE)
     best = (long.where(F.col("iso3").isNotNull()).groupBy("iso3", "religion_name", "year")
             .agg(F.max("w").alias("w"), F.sum("n").alias("_n")))
-    pop = _population(st)
-    pop_best = winners(pop.where(F.col("_pop").isNotNull() & F.col("year").isNotNull()),
-                       ["_entity", "year"], ORDER_LINE, ["_pop"], latest=True, count_as="_n")
+    pop = stage_population(st)
     joined = best.withColumn("_entity", strip_edges(F.col("w.entity"))).join(
-        pop_best.select("_entity", "year", "_pop"), ["_entity", "year"], "left")
-    years = _known_years(st)
-    batch = joined.join(years, "year", "left").select(
+        pop.where("n > 0").select("_entity", "year", F.col("w._pop").alias("_pop")), ["_entity", "year"], "left")
+    batch = joined.join(_known_years(st), "year", "left").select(
         "iso3", "religion_name", "year",
         share_to_count(F.col("_pop"), F.col("w.share")).alias("affiliated_count"),
-        to_decimal(F.col("w.share"), 6, 3).alias("affiliated_pct_country"),
+        to_decimal("w.share", 6, 3).alias("affiliated_pct_country"),
         F.col("_pop").alias("country_total_pop"),
         F.coalesce(F.col("_year_proj"), F.col("year").isin(*seeds.PROJECTION_YEARS)).alias("is_projection"))
     batch = population_rows(st, batch, seeds.SRC_SHARES)
     fact = _merge_population(st, batch, seeds.SRC_SHARES, {"affiliated_pct_country": OVERWRITE,
                                                             "affiliated_count": COALESCE,
                                                             "country_total_pop": COALESCE})
-    dim_year = add_years(st, batch.select("year"))
-    # Line-level report.
-    lines = _share_lines(st).where(F.col("_kind").isin(*seeds.SINGLE_SHEETS))
-    share = F.coalesce(*[F.when(F.col("_kind") == k, nan_to_null(F.col(c)))
-                         for k, (c, _) in seeds.SINGLE_SHEETS.items()])
-    lines = (lines.withColumn("_code", normalise_code(F.col("code")))
-             .withColumn("year_int", year_of(F.col("year"))).withColumn("_share", share))
-    lines = resolve_code(lines, F.col("_code"), dim, st.rows.get("dim_country"), out="_iso3")
-    lines = lines.withColumn(
-        "reason",
-        F.when(F.col("_code").isNull() | (F.length("_code") > 3), "bad code")
-        .when(F.col("_iso3").isNull() & ~F.col("_code").rlike("^[A-Z]{3}$"), "unknown country")
-        .when(F.col("year_int").isNull(), "bad year")
-        .when(F.col("_share").isNull(), "null share"))
-    report = union_all([
-        tag_report(lines.where(F.col("reason").isNotNull()), "load_shares_with_population"),
-        tag_report(best.select(F.lit(None).cast("string").alias("reason"), F.lit(1).alias("w")),
-                   "load_shares_with_population", weight_col="w"),
-        tag_report(best.select(F.lit("superseded").alias("reason"), (F.col("_n") - 1).alias("w")),
-                   "load_shares_with_population", weight_col="w"),
-        tag_report(pop.where(F.col("_pop").isNull() | F.col("year").isNull())
-                   .select(F.lit("bad number").alias("reason")), "load_shares_with_population"),
-    ])
-    unmatched = _unmatched_lines(lines, "load_shares_with_population",
-                                 F.coalesce(F.col("reason").isin("bad code", "unknown country"), F.lit(False)))
+    tables = {population_part(seeds.SRC_SHARES): fact, "dim_country": dim_country,
+              "dim_year": add_years(st, batch.select("year"))}
+    if "aggregate" in kinds:
+        tables["dim_religion"] = add_any_religion(st)
+
+    code = normalise_code(F.col("code"))
+    cells = resolve_code(stage_share_cells(st).where(F.col("kind").isin(*kinds.split())), code, dim,
+                         st.rows("dim_country"))
+    cells = cells.withColumn("iso3", F.coalesce("iso3", F.when(code.rlike("^[A-Z]{3}$"), code))).withColumn(
+        "reason", F.when(code.isNull() | (F.length(code) > 3), "bad code").when(F.col("iso3").isNull(), "unknown country")
+        .when(F.col("year").isNull(), "bad year"))
+    used = joined.where(F.col("_pop").isNotNull()).select("_entity", "year").distinct().withColumn("_used", F.lit(True))
+    people = pop.join(used, ["_entity", "year"], "left")
+    report = _report(
+        job, *_chosen(best), *_cell_outcomes(cells), *_chosen(people.where("_used").withColumn("_n", F.col("n"))),
+        people.where("_used is null").select(F.lit("no share").alias("reason"), F.col("n").alias("w")),
+        people.select(F.lit("bad number").alias("reason"), F.col("n_bad").alias("w")))
     out = batch.select("iso3", "religion_name", "year", "affiliated_count", "affiliated_pct_country",
                        "country_total_pop", "source")
-    return StepOutput({"fact_religious_population": fact, "dim_country": dim_country, "dim_year": dim_year},
-                      out, report, {"unmatched": unmatched})
+    return StepOutput(tables, out, report, {"unmatched": _unmatched_lines(cells, job), "misfits": _cell_misfits(cells)})
+
+
+def load_shares_with_population(st: LoadState) -> StepOutput:
+    """Country shares of three categories with derived counts and totals.
+
+    A landing without sheets of single categories loads the share of any religion from the aggregate sheets.
+    """
+    return load_shares(st, "load_shares_with_population", {
+        " ".join(seeds.SINGLE_SHEETS): lambda: single_sheet_shares(st), "aggregate": lambda: aggregate_sheet_shares(st)})
 
 
 # -- load_country_seed ------------------------------------------------------------------
@@ -534,7 +657,8 @@ def load_country_seed(st: LoadState) -> StepOutput:
     src = st.raw.in_input_order("published_figures").where(F.col("figure_set") == "country_figures")
     rows = src.withColumn("religion_name", _category(F.col("category"))).withColumn("iso3", F.col("code"))
     rows = rows.withColumn("reason", F.when(F.col("religion_name").isNull(), "unknown category")
-                           .when(F.col("iso3").isNull(), "no code"))
+                           .when(F.col("iso3").isNull(), "no code")
+                           .when(~_fits_share(F.col("pct")), TOO_LARGE))
     ok = rows.where(F.col("reason").isNull())
     dim_country = add_countries(
         st, ok.select("iso3", F.col("entity_name").alias("country_name"), F.lit(None).cast("string").alias("region"),
@@ -551,79 +675,78 @@ def load_country_seed(st: LoadState) -> StepOutput:
     fact = _merge_population(st, batch, seeds.SRC_SEED, {"affiliated_pct_country": OVERWRITE,
                                                           "affiliated_count": COALESCE})
     dim_year = add_years(st, batch.select("year"), F.col("year") == 2050)
-    report = union_all([
-        tag_report(rows.where(F.col("reason").isNotNull()), "load_country_seed"),
-        tag_report(best.select(F.lit(None).cast("string").alias("reason"), F.lit(1).alias("w")),
-                   "load_country_seed", weight_col="w"),
-        tag_report(best.select(F.lit("superseded").alias("reason"), (F.col("_n") - 1).alias("w")),
-                   "load_country_seed", weight_col="w"),
-    ])
+    report = _report("load_country_seed", _skipped(rows), *_chosen(best))
     out = batch.select("iso3", "religion_name", "year", "affiliated_count", "affiliated_pct_country", "source",
                        "is_projection")
-    return StepOutput({"fact_religious_population": fact, "dim_country": dim_country, "dim_year": dim_year},
-                      out, report)
+    return StepOutput({population_part(seeds.SRC_SEED): fact, "dim_country": dim_country, "dim_year": dim_year},
+                      out, report, {"misfits": _published_misfits(rows)})
 
 
 # -- load_aggregate_share ----------------------------------------------------------------
 
-def load_aggregate_share(st: LoadState) -> StepOutput:
-    """Share of population with any religion, as the roll-up category."""
-    lines = _share_lines(st).where(F.col("_kind") == "aggregate")
-    lines = (lines.withColumn("iso3", normalise_code(F.col("code")))
-             .withColumn("year_int", year_of(F.col("year")))
-             .withColumn("_share", nan_to_null(F.col("any_religion"))))
-    lines = lines.withColumn(
-        "reason",
-        F.when(F.col("iso3").isNull() | ~F.col("iso3").rlike("^[A-Z]{3}$"), "bad code")
-        .when(F.col("year_int").isNull(), "bad year")
-        .when(F.col("_share").isNull(), "null share"))
-    ok = lines.where(F.col("reason").isNull()).withColumn("year", F.col("year_int"))
-    dim_country = add_countries(st, ok.select("iso3", strip_edges("entity").alias("country_name"), *ORDER_LINE),
-                                ORDER_LINE)
+def add_any_religion(st: LoadState) -> DataFrame:
+    """dim_religion with the roll-up category."""
     rel = st.spark.createDataFrame([seeds.ANY_RELIGION], "religion_name string, religion_family string, "
                                    "propagation_model string, has_conversion_mandate boolean")
     rel = rel.withColumn("religion_id", surrogate_id("religion_name")).withColumn("_o", F.lit(0))
     dim_rel, _ = ensure_members(st.t("dim_religion"), rel, "religion_name", ["_o"],
                                 ["religion_id", "religion_family", "propagation_model", "has_conversion_mandate"],
                                 {"created_at": st.stamp})
-    best = winners(ok, ["iso3", "year"], ORDER_LINE, ["_share"], latest=True, count_as="_n")
+    return dim_rel
+
+
+def load_aggregate_share(st: LoadState) -> StepOutput:
+    """Share of population with any religion, as the roll-up category."""
+    cells = stage_share_cells(st).where(F.col("kind") == "aggregate").withColumn("iso3", normalise_code(F.col("code")))
+    cells = cells.withColumn(
+        "reason",
+        F.when(F.col("iso3").isNull() | ~F.col("iso3").rlike("^[A-Z]{3}$"), "bad code")
+        .when(F.col("year").isNull(), "bad year"))
+    ok = cells.where(F.col("reason").isNull() & (F.col("n") > 0))
+    dim_country = add_countries(st, ok.select("iso3", strip_edges("entity").alias("country_name"), "first.*"), ORDER_LINE)
+    best = ok.groupBy("iso3", "year").agg(F.max("last").alias("w"), F.sum("n").alias("_n"))
     years = _known_years(st)
     batch = best.join(years, "year", "left").select(
         "iso3", F.lit(seeds.ANY_RELIGION[0]).alias("religion_name"), "year",
-        to_decimal("_share", 6, 2).cast("decimal(6,3)").alias("affiliated_pct_country"),
+        to_decimal("w.share", 6, 2).cast("decimal(6,3)").alias("affiliated_pct_country"),
         F.coalesce(F.col("_year_proj"), F.col("year").isin(*seeds.PROJECTION_YEARS)).alias("is_projection"))
     batch = population_rows(st, batch, seeds.SRC_AGGREGATE)
     fact = _merge_population(st, batch, seeds.SRC_AGGREGATE, {"affiliated_pct_country": OVERWRITE})
     dim_year = add_years(st, batch.select("year"))
-    report = union_all([
-        tag_report(lines.where(F.col("reason").isNotNull()), "load_aggregate_share"),
-        tag_report(best.select(F.lit(None).cast("string").alias("reason"), F.lit(1).alias("w")),
-                   "load_aggregate_share", weight_col="w"),
-        tag_report(best.select(F.lit("superseded").alias("reason"), (F.col("_n") - 1).alias("w")),
-                   "load_aggregate_share", weight_col="w"),
-    ])
-    unmatched = _unmatched_lines(lines, "load_aggregate_share", F.col("reason").eqNullSafe("bad code"))
+    report = _report("load_aggregate_share", *_chosen(best), *_cell_outcomes(cells))
     out = batch.select("iso3", "religion_name", "year", "affiliated_pct_country", "source")
-    return StepOutput({"fact_religious_population": fact, "dim_country": dim_country, "dim_year": dim_year,
-                       "dim_religion": dim_rel}, out, report, {"unmatched": unmatched})
+    return StepOutput({population_part(seeds.SRC_AGGREGATE): fact, "dim_country": dim_country, "dim_year": dim_year,
+                       "dim_religion": add_any_religion(st)}, out, report,
+                      {"unmatched": _unmatched_lines(cells, "load_aggregate_share"), "misfits": _cell_misfits(cells)})
 
 
 # -- load_regional_backfill ---------------------------------------------------------------
 
+def _inserted(first: DataFrame, inserted: DataFrame) -> list[DataFrame]:
+    """Report rows of winners that are loaded only if their key is new."""
+    key = ["iso3", "religion_name", "year"]
+    new = inserted.select(*key).withColumn("_new", F.lit(True))
+    each = first.select(*key, "_n").join(new, key, "left")
+    return [each.select(F.when(F.col("_new").isNull(), "already loaded").alias("reason"), F.lit(1).alias("w")),
+            _chosen(first)[1]]
+
+
 def load_regional_backfill(st: LoadState) -> StepOutput:
     """Historical regional Christian counts, inserted only where no row exists."""
     src = st.raw.in_input_order("published_figures").where(F.col("figure_set") == "regional_backfill")
     dim = st.t("dim_country")
-    rows = resolve_name(src, F.col("entity_name"), dim, st.rows.get("dim_country"), out="_by_name",
+    rows = resolve_name(src, F.col("entity_name"), dim, st.rows("dim_country"), out="_by_name",
                         fold_case=False)
-    known_codes = small_side(dim.select(F.col("iso3").alias("_code_known")), st.rows.get("dim_country"))
+    known_codes = small_side(dim.select(F.col("iso3").alias("_code_known")), st.rows("dim_country"))
     rows = rows.join(known_codes, F.col("code") == F.col("_code_known"), "left")
     rows = rows.withColumn("iso3", F.coalesce("_by_name", "_code_known", "code"))
-    created = rows.where(F.col("_by_name").isNull() & F.col("_code_known").isNull())
+    rows = rows.withColumn("reason", F.when(~_fits_share(F.col("pct")), TOO_LARGE))
+    ok = rows.where(F.col("reason").isNull())
+    created = ok.where(F.col("_by_name").isNull() & F.col("_code_known").isNull())
     dim_country = add_countries(
         st, created.select("iso3", F.col("entity_name").alias("country_name"),
                            F.col("entity_name").alias("region"), "_file", "_row"), ["_file", "_row"])
-    first = winners(rows.withColumn("religion_name", F.lit("Christianity")),
+    first = winners(ok.withColumn("religion_name", F.lit("Christianity")),
                     ["iso3", "religion_name", "year"], ["_file", "_row"], ["count_millions", "pct"],
                     latest=False, count_as="_n")
     batch = first.select("iso3", "religion_name", "year",
@@ -633,62 +756,38 @@ def load_regional_backfill(st: LoadState) -> StepOutput:
     batch = population_rows(st, batch, seeds.SRC_KEY)
     fact, inserted = _append_population(st, batch, seeds.SRC_KEY)
     dim_year = add_years(st, batch.select("year"))
-    present = batch.join(inserted.select(*FACT_POPULATION.natural_key).withColumn("_ins", F.lit(True)),
-                         list(FACT_POPULATION.natural_key), "left")
-    report = union_all([
-        tag_report(present.join(first.select("iso3", "religion_name", "year", "_n"),
-                                ["iso3", "religion_name", "year"])
-                   .select(F.when(F.col("_ins").isNull(), "already loaded").alias("reason"),
-                           F.lit(1).alias("w")), "load_regional_backfill", weight_col="w"),
-        tag_report(first.select(F.lit("superseded").alias("reason"), (F.col("_n") - 1).alias("w")),
-                   "load_regional_backfill", weight_col="w"),
-    ])
+    report = _report("load_regional_backfill", _skipped(rows), *_inserted(first, inserted))
     out = inserted.select("iso3", "religion_name", "year", "affiliated_count", "affiliated_pct_country", "source")
-    return StepOutput({"fact_religious_population": fact, "dim_country": dim_country, "dim_year": dim_year},
-                      out, report)
+    return StepOutput({population_part(seeds.SRC_KEY): fact, "dim_country": dim_country, "dim_year": dim_year},
+                      out, report, {"misfits": _published_misfits(rows)})
 
 
 # -- load_multi_category ------------------------------------------------------------------
 
 def load_multi_category(st: LoadState) -> StepOutput:
     """Seven-category shares for 2010 and 2050, inserted only for new keys."""
-    lines = _share_lines(st).where(F.col("_kind") == "multi")
-    cells = unpivot_columns(lines.withColumn("iso3", normalise_code(F.col("code")))
-                            .withColumn("year_int", year_of(F.col("year"))),
-                            ["entity", "code", "iso3", "year_int", *ORDER_LINE], seeds.MULTI_SHEET_COLUMNS,
-                            value_name="_raw_share", label_name="religion_name")
-    cells = cells.withColumn("_share", nan_to_null(F.col("_raw_share"))).withColumn(
+    cells = stage_share_cells(st).where(F.col("kind") == "multi").withColumn("iso3", normalise_code(F.col("code")))
+    cells = cells.withColumn(
         "reason",
         F.when(F.col("iso3").isNull() | (F.length("iso3") != 3), "bad code")
-        .when(~F.coalesce(F.col("year_int").isin(2010, 2050), F.lit(False)), "other year")
-        .when(F.col("_share").isNull(), "null share"))
-    ok = cells.where(F.col("reason").isNull()).withColumn("year", F.col("year_int"))
-    dim_country = add_countries(st, ok.select("iso3", strip_edges("entity").alias("country_name"), *ORDER_LINE),
-                                ORDER_LINE)
-    first = winners(ok, ["iso3", "religion_name", "year"], ORDER_LINE, ["_share"], latest=False, count_as="_n")
+        .when(~F.coalesce(F.col("year").isin(2010, 2050), F.lit(False)), "other year"))
+    ok = cells.where(F.col("reason").isNull() & (F.col("n") > 0))
+    dim_country = add_countries(st, ok.select("iso3", strip_edges("entity").alias("country_name"), "first.*"), ORDER_LINE)
+    first = ok.groupBy("iso3", "religion_name", "year").agg(F.min("first").alias("w"), F.sum("n").alias("_n"))
     years = _known_years(st)
     batch = first.join(years, "year", "left").select(
         "iso3", "religion_name", "year",
         F.lit(None).cast("bigint").alias("affiliated_count"),
-        to_decimal("_share", 6, 3).alias("affiliated_pct_country"),
+        to_decimal("w.share", 6, 3).alias("affiliated_pct_country"),
         F.coalesce(F.col("_year_proj"), F.col("year").isin(*seeds.PROJECTION_YEARS)).alias("is_projection"))
     batch = population_rows(st, batch, seeds.SRC_MULTI)
     fact, inserted = _append_population(st, batch, seeds.SRC_MULTI)
     dim_year = add_years(st, batch.select("year"))
-    present = first.join(inserted.select("iso3", "religion_name", "year").withColumn("_ins", F.lit(True)),
-                         ["iso3", "religion_name", "year"], "left")
-    report = union_all([
-        tag_report(cells.where(F.col("reason").isNotNull()), "load_multi_category"),
-        tag_report(present.select(F.when(F.col("_ins").isNull(), "already loaded").alias("reason"),
-                                  F.lit(1).alias("w")), "load_multi_category", weight_col="w"),
-        tag_report(first.select(F.lit("superseded").alias("reason"), (F.col("_n") - 1).alias("w")),
-                   "load_multi_category", weight_col="w"),
-    ])
-    code = normalise_code(F.col("code"))
-    bad = _unmatched_lines(lines, "load_multi_category", code.isNull() | (F.length(code) != 3))
+    report = _report("load_multi_category", *_cell_outcomes(cells), *_inserted(first, inserted))
     out = inserted.select("iso3", "religion_name", "year", "affiliated_pct_country", "source")
-    return StepOutput({"fact_religious_population": fact, "dim_country": dim_country, "dim_year": dim_year},
-                      out, report, {"unmatched": bad})
+    return StepOutput({population_part(seeds.SRC_MULTI): fact, "dim_country": dim_country, "dim_year": dim_year}, out,
+                      report, {"unmatched": _unmatched_lines(cells, "load_multi_category"),
+                               "misfits": _cell_misfits(cells)})
 
 
 # -- load_movement_estimates ----------------------------------------------------------------
@@ -696,11 +795,13 @@ def load_multi_category(st: LoadState) -> StepOutput:
 def load_movement_estimates(st: LoadState) -> StepOutput:
     """Movement adherent estimates; every listed column is overwritten on rerun."""
     src = st.raw.table("movement_estimates")
-    known = small_side(st.t("dim_country").select(F.col("iso3").alias("_known")), st.rows.get("dim_country"))
+    known = small_side(st.t("dim_country").select(F.col("iso3").alias("_known")), st.rows("dim_country"))
     rows = src.join(known, F.col("iso3") == F.col("_known"), "left")
     key = ["iso3", "year", "movement", "source"]
     payload = ["adherents", "pct_of_country_pop", "pct_of_christians", "notes"]
-    ok = rows.where(F.col("_known").isNotNull())
+    large = ~_fits_share(F.col("pct_of_country_pop")) | ~_fits_share(F.col("pct_of_christians"))
+    rows = rows.withColumn("reason", F.when(F.col("_known").isNull(), "unknown country").when(large, TOO_LARGE))
+    ok = rows.where(F.col("reason").isNull())
     dedup = (ok.groupBy(*key).agg(F.max(F.struct(*payload)).alias("_p"), F.count(F.lit(1)).alias("_n"))
              .select(*key, *[F.col(f"_p.{c}").alias(c) for c in payload], "_n"))
     batch = dedup.select(
@@ -713,17 +814,13 @@ def load_movement_estimates(st: LoadState) -> StepOutput:
     fact = merge(st.t("fact_pentecostal_growth"), batch, key, {c: OVERWRITE for c in payload},
                  {"loaded_at": st.stamp})
     dim_year = add_years(st, batch.select("year"))
-    report = union_all([
-        tag_report(rows.where(F.col("_known").isNull()).select(F.lit("unknown country").alias("reason")),
-                   "load_movement_estimates"),
-        tag_report(dedup.select(F.lit(None).cast("string").alias("reason"), F.lit(1).alias("w")),
-                   "load_movement_estimates", weight_col="w"),
-        tag_report(dedup.select(F.lit("duplicate").alias("reason"), (F.col("_n") - 1).alias("w")),
-                   "load_movement_estimates", weight_col="w"),
-    ])
+    report = _report("load_movement_estimates", _skipped(rows), _chosen(dedup)[0],
+                     dedup.select(F.lit("duplicate").alias("reason"), (F.col("_n") - 1).alias("w")))
+    misfits = union_all([_misfits(rows.where(~_fits_share(F.col(c))), "fact_pentecostal_growth", c, F.col(c))
+                         for c in ("pct_of_country_pop", "pct_of_christians")])
     out = batch.select("iso3", "year", "movement", "adherents", "pct_of_country_pop", "pct_of_christians",
                        "source", "notes")
-    return StepOutput({"fact_pentecostal_growth": fact, "dim_year": dim_year}, out, report)
+    return StepOutput({"fact_pentecostal_growth": fact, "dim_year": dim_year}, out, report, {"misfits": misfits})
 
 
 # -- load_survey --------------------------------------------------------------------------
@@ -830,7 +927,7 @@ SURVEY_MERGE_POLICY = {c: (COALESCE if rule == "last" else "keep") for c, _, _,
 
 def load_survey(st: LoadState) -> StepOutput:
     """Survey respondent rows into per-country, year and wave answer percentages."""
-    tagged = survey_tagged_rows(st.raw.table("respondents"), st.t("dim_country"), st.rows.get("dim_country"))
+    tagged = survey_tagged_rows(st.raw.table("respondents"), st.t("dim_country"), st.rows("dim_country"))
     groups = stage_once(st.spark, f"{st.stage_dir}/survey_file_groups", lambda: survey_file_groups(tagged))
     batch = survey_fact_rows(st.stamp, survey_fact_from_groups(groups))
     fact = merge(st.t("fact_wvs_religiosity"), batch, list(FACT_SURVEY.natural_key), SURVEY_MERGE_POLICY,

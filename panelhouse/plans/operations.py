@@ -84,7 +84,7 @@ load_survey = _batch("load_survey")
 @analysis
 def constraint_violations(wh: Warehouse) -> DataFrame:
     """Not-null, unique, foreign-key, length and precision failures of the written star."""
-    return find_violations({n: wh.table(n) for n in TABLES}, TABLES)
+    return find_violations({n: wh.table(n) for n in TABLES}, TABLES, wh.extra("misfits"))
 
 
 def _survey_groups(wh: Warehouse) -> DataFrame:

@@ -19,7 +19,7 @@ import logging
 import re
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,21 +27,21 @@ from pyspark.sql import functions as F
 
 from panelhouse.operators.quality import REPORT_SCHEMA, union_all
 from panelhouse.plans.loads import JOBS, LoadState
-from panelhouse.schema import TABLE_ORDER, TABLES, empty
+from panelhouse.schema import TABLES, empty
 from panelhouse.session import checkpoint_root
 from panelhouse.sources import fs
 from panelhouse.sources.landed import LandedInputs
 from panelhouse.sources.staging import new_attempt
 
-# How each table is laid out on write: partition and sort columns.
+# The columns that each table's files are sorted by.
 LAYOUT = {
-    "fact_religious_population": (["source"], ["iso3", "religion_name", "year"]),
-    "fact_media_penetration": ([], ["iso3", "year"]),
-    "fact_wvs_religiosity": ([], ["iso3", "year", "wave"]),
-    "fact_pentecostal_growth": ([], ["iso3", "year"]),
-    "dim_country": ([], ["iso3"]),
-    "dim_religion": ([], ["religion_name"]),
-    "dim_year": ([], ["year"]),
+    "fact_religious_population": ["iso3", "religion_name", "year"],
+    "fact_media_penetration": ["iso3", "year"],
+    "fact_wvs_religiosity": ["iso3", "year", "wave"],
+    "fact_pentecostal_growth": ["iso3", "year"],
+    "dim_country": ["iso3"],
+    "dim_religion": ["religion_name"],
+    "dim_year": ["year"],
 }
 
 log = logging.getLogger("panelhouse.warehouse")
@@ -51,29 +51,52 @@ _SESSION_CACHE: dict[tuple[int, str], "Warehouse"] = {}
 
 @dataclass
 class Warehouse:
-    """A built star: where each table lives, with its row count."""
+    """A built star: where each table lives, with its row count.
+
+    A table is one folder, or one for each part (``table/part``): the population fact has a part for each source, so a
+    load of one source writes that part and the version it belongs to keeps the other parts' folders.
+    """
 
     spark: SparkSession
     root: str
     paths: dict[str, str]
-    counts: dict[str, int]
+    counts: dict[str, int]  # folder -> rows
     steps: dict[str, str] = field(default_factory=dict)  # job -> completed attempt folder
+    start: dict[str, str] = field(default_factory=dict)  # the tables that the first job found
     analysis_paths: dict[str, str] = field(default_factory=dict)
 
     def analysis(self, name: str) -> DataFrame:
         """A denormalised analysis table (fact with its dimension attributes)."""
         return self.spark.read.parquet(self.analysis_paths[name])
 
+    def _folders(self, name: str) -> list[str]:
+        return [path for key, path in self.paths.items() if key == name or key.startswith(f"{name}/")]
+
     def table(self, name: str) -> DataFrame:
-        spec = TABLES[name]
-        path = self.paths.get(name)
-        if path is None:
+        """A whole table, or one part of it if ``name`` is ``table/part``."""
+        spec = TABLES[name.split("/")[0]]
+        folders = self._folders(name)
+        if not folders:
             return empty(self.spark, spec)
-        df = self.spark.read.schema(spec.struct).parquet(path)
-        return df.select(*spec.column_names)
+        return self.spark.read.schema(spec.struct).parquet(*folders).select(*spec.column_names)
 
     def rows(self, name: str) -> int:
-        return self.counts.get(name, 0)
+        return sum(self.counts[path] for path in self._folders(name))
+
+    def before(self, job: str) -> Warehouse:
+        """The star as the load job ``job`` found it."""
+        paths = dict(self.start)
+        for name in self.steps:
+            if name == job:
+                break
+            paths |= _written_tables(self.spark, self.steps[name])
+        return replace(self, paths=paths, analysis_paths={})
+
+    def with_tables(self, tables: dict[str, DataFrame], folder: str) -> Warehouse:
+        """Write new versions of some tables or parts below ``folder``; the result has them, this warehouse stays."""
+        paths = {name: f"{folder}/{name}" for name in tables}
+        counts = {paths[name]: write_table(df, name, paths[name]) for name, df in tables.items()}
+        return replace(self, paths=self.paths | paths, counts=self.counts | counts)
 
     def batch(self, job: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.steps[job]}/batch")
@@ -96,11 +119,14 @@ class Warehouse:
 
 
 def _code_version() -> str:
-    """Digest of the package's sources, so changed code never reuses an older build."""
+    """Digest of the package's sources, so changed code never reuses an older build.
+
+    The corpus package takes no part in a build.
+    """
     from pathlib import Path
     package = Path(__file__).resolve().parents[1]
     h = hashlib.sha256()
-    for path in sorted(package.rglob("*.py")):
+    for path in sorted(set(package.rglob("*.py")) - set((package / "llm").rglob("*.py"))):
         h.update(str(path.relative_to(package)).encode())
         h.update(path.read_bytes())
     return h.hexdigest()[:8]
@@ -124,22 +150,17 @@ def _completed_attempt(spark: SparkSession, step_dir: str) -> str | None:
 def _written_tables(spark: SparkSession, attempt: str) -> dict[str, str]:
     out = {}
     for name, _, _ in fs.file_listing(spark, f"{attempt}/tables"):
-        m = re.search(r"/tables/([a-z_]+)/_SUCCESS$", name)
+        m = re.search(r"/tables/([a-z_]+(?:/[^/]+)?)/_SUCCESS$", name)
         if m:
             out[m.group(1)] = name[: -len("/_SUCCESS")]
     return out
 
 
 def write_table(df: DataFrame, name: str, path: str) -> int:
-    """Write one table version; returns its row count, observed during the write."""
-    parts, order = LAYOUT[name]
+    """Write one version of a table or part; returns its row count, observed during the write."""
     obs = Observation(f"rows_{name}")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    out = out.sortWithinPartitions(*parts, *order) if order else out
-    writer = out.write.mode("errorifexists")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(path)
+    out = df.observe(obs, F.count(F.lit(1)).alias("rows")).sortWithinPartitions(*LAYOUT[name.split("/")[0]])
+    out.write.mode("errorifexists").parquet(path)
     return int(obs.get["rows"])
 
 
@@ -162,10 +183,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str, root: str | None = None,
     paths: dict[str, str] = dict(base.paths) if base else {}
     counts: dict[str, int] = dict(base.counts) if base else {}
     steps: dict[str, str] = {}
-
-    def current_tables() -> dict[str, DataFrame]:
-        wh = Warehouse(spark, root, paths, counts)
-        return {name: wh.table(name) for name in TABLE_ORDER}
+    start = dict(paths)
 
     for i, (job, fn) in enumerate(JOBS):
         step = _step_dir(root, i, job)
@@ -174,7 +192,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str, root: str | None = None,
         if attempt is None:
             t0 = time.perf_counter()
             attempt = new_attempt(step)
-            state = LoadState(spark, raw, current_tables(), dict(counts), run_ts, f"{root}/stage")
+            state = LoadState(Warehouse(spark, root, paths, counts), raw, run_ts, f"{root}/stage")
             out = fn(state)
             log.info("  planned %s in %.1fs", job, time.perf_counter() - t0)
             # The step's outputs are independent Spark jobs: submit them together
@@ -187,7 +205,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str, root: str | None = None,
                 other += [pool.submit(df.write.mode("errorifexists").parquet, f"{attempt}/extras/{name}")
                           for name, df in out.extras.items()]
                 for name, fut in table_jobs.items():
-                    counts[name] = fut.result()
+                    counts[f"{attempt}/tables/{name}"] = fut.result()
                 for fut in other:
                     fut.result()
             t1 = time.perf_counter()
@@ -197,11 +215,13 @@ def build_warehouse(spark: SparkSession, raw_dir: str, root: str | None = None,
             log.info("%s done in %.1fs", job, time.perf_counter() - t0)
         for name, path in _written_tables(spark, attempt).items():
             paths[name] = path
-            if name not in counts or reused:
-                counts[name] = _count(spark, path)
+            if reused:
+                counts[path] = _count(spark, path)
+            else:  # the file system may write the folder's name in another form
+                counts[path] = counts[f"{attempt}/tables/{name}"]
         steps[job] = attempt
 
-    wh = Warehouse(spark, root, paths, counts, steps)
+    wh = Warehouse(spark, root, paths, counts, steps, start)
     materialise_analysis_tables(wh)
     _SESSION_CACHE[(id(spark), root)] = wh
     return wh

@@ -73,10 +73,13 @@ def page_records(body: Column, record: T.StructType) -> Column:
                   F.from_json(second, T.ArrayType(record), {"mode": "PERMISSIVE"}))
 
 
-def flatten_pages(pages: DataFrame, record: T.StructType, keep: list[str]) -> DataFrame:
-    """One row per record with its position in the page; pages without a
-    record array contribute no rows."""
-    return (pages.select(*keep, F.posexplode(page_records(F.col("body"), record)).alias("pos", "rec"))
+def flatten_pages(pages: DataFrame, record: T.StructType, keep: list[str], outer: bool = False) -> DataFrame:
+    """One row per record with its position in the page.
+
+    Pages without a record array contribute no rows, or with ``outer`` one row without a position.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
+    return (pages.select(*keep, explode(page_records(F.col("body"), record)).alias("pos", "rec"))
             .select(*keep, "pos", "rec.*"))
 
 

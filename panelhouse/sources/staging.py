@@ -9,10 +9,12 @@ attempt folder beside it.
 
 from __future__ import annotations
 
+import json
 import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelhouse.sources import fs
 
@@ -45,16 +47,40 @@ def stage_once(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     return spark.read.parquet(done)
 
 
-def stage_status(spark: SparkSession, path: str) -> str | None:
-    return completed_stage(spark, path)
+#: Quotes are doubled, and a NULL is written as ``\N``, which no text may therefore consist of.
+_CSV = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def new_attempt(path: str) -> str:
-    return f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
+def stage_csv(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`stage_once`, but kept as CSV files with a header, which read back with the types they had.
+
+    The types are kept beside the files, so a later run neither guesses them nor plans the table again.
+    """
+    done = completed_stage(spark, f"{path}/rows")
+    if done is None:
+        table, done = build(), new_attempt(f"{path}/rows")
+        types = spark.createDataFrame([(table.schema.json(),)], "value string")
+        types.coalesce(1).write.text(done.replace("/rows/attempt-", "/types/attempt-"))
+        table.write.mode("errorifexists").options(**_CSV).csv(done)
+    types = spark.read.text(done.replace("/rows/attempt-", "/types/attempt-"))
+    schema = StructType.fromJson(json.loads(types.first()[0]))
+    return spark.read.schema(schema).options(**_CSV, multiLine=True, enforceSchema=False).csv(done)
 
 
-def is_done(spark: SparkSession, path: str) -> bool:
-    return fs.is_complete(spark, path)
+def first_available(choices: dict[str, Callable[[], DataFrame | None]]) -> tuple[str, DataFrame]:
+    """The name and rows of the first source that exists and has any; the last source if none has.
 
+    A source that does not exist gives None.  Later sources are not built.
+    """
+    *earlier, last = choices
+    for name in earlier:
+        found = choices[name]()
+        if found is not None and not found.isEmpty():
+            return name, found
+    return last, choices[last]()
 
-__all__ = ["stage_once", "completed_stage", "stage_status", "new_attempt", "is_done"]
+
+def new_attempt(path: str) -> str:
+    return f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"

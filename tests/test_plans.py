@@ -13,14 +13,16 @@ from datetime import datetime
 import pytest
 
 from tables import dataset
-from panelhouse.plans import (change, checks, comparisons, dashboards, geography, indicators, operations, trends,
-                              views)
+from panelhouse.plans import (change, checks, comparisons, dashboards, geography, indicators, operations,
+                              share_fallback, trends, views)
 from panelhouse.plans import loads, seeds
 from panelhouse.plans.reference_sql import reference_names
 from panelhouse.plans.warehouse import open_warehouse
+from panelhouse.sources.fs import file_listing
 from panelhouse.sources.landed import LandedInputs
 
-MODULES = (views, trends, change, comparisons, geography, indicators, dashboards, checks, operations)
+MODULES = (views, trends, change, comparisons, geography, indicators, dashboards, checks, operations,
+           share_fallback)
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -59,32 +61,21 @@ def test_country_attributes_aggregate_hash_based(spark, folder):
         assert "SortAggregate" not in plan_of(spark, folder, name)
 
 
-def _depth(line: str) -> int:
-    return next(i for i, ch in enumerate(line) if ch.isalnum())
-
-
-def _ancestors(lines: list[str], at: int) -> list[str]:
-    """Operator lines above ``lines[at]`` in an indented plan tree."""
-    out, depth = [], _depth(lines[at])
-    for line in reversed(lines[:at]):
-        if line.strip() and _depth(line) < depth:
-            out.append(line.strip())
-            depth = _depth(line)
-    return out
-
-
 @pytest.mark.parametrize("job, source", [("load_country_seed", seeds.SRC_SEED),
                                          ("load_regional_backfill", seeds.SRC_KEY)])
-def test_population_loads_join_only_their_source(spark, folder, job, source):
-    # A load's batch carries one source, part of the natural key: its merge or
-    # anti-join reads that partition alone, and other rows reach the write
-    # without passing through a shuffle or a join.
+def test_population_loads_read_and_write_only_their_source(spark, folder, job, source):
     wh = open_warehouse(spark, folder)
-    st = loads.LoadState(spark, LandedInputs(spark, folder), {n: wh.table(n) for n in wh.paths},
-                         dict(wh.counts), datetime(2027, 1, 1), f"{wh.root}/stage")
-    fact = getattr(loads, job)(st).tables["fact_religious_population"]
-    lines = fact._jdf.queryExecution().executedPlan().toString().splitlines()
-    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "religion_name#" in line]
-    joined = [i for i in scans if any("Exchange" in a or "Join" in a for a in _ancestors(lines, i))]
-    assert joined
-    assert all(source in lines[i].split("PartitionFilters: [", 1)[1].split("]", 1)[0] for i in joined)
+    part = loads.population_part(source)
+    st = loads.LoadState(wh, LandedInputs(spark, folder), datetime(2027, 1, 1), wh.stage_dir)
+    tables = getattr(loads, job)(st).tables
+    assert [name for name in tables if name.startswith("fact_")] == [part]
+    read = {f for f in tables[part].inputFiles() if "/fact_religious_population/" in f}
+    assert read and all(f"/{part}/" in f for f in read)
+
+    # The build's own step wrote no file of another source, and the next version keeps their folders.
+    written = [name for name, _, _ in file_listing(spark, f"{wh.steps[job]}/tables") if "/fact_" in name]
+    assert written and all(f"/{part}/" in name for name in written)
+    before, names = wh.before(job), list(wh.steps)
+    after = wh.before(names[names.index(job) + 1])
+    assert {k for k in after.paths if k.startswith("fact_") and after.paths[k] != before.paths.get(k)} == {part}
+    assert wh.table("fact_religious_population").count() == wh.rows("fact_religious_population")
