@@ -31,16 +31,20 @@ def mean_of(col: str, scale: int, dp: int) -> Column:
 def exact_median(df: DataFrame, by: list[str], value: str, dp: int, alias: str) -> DataFrame:
     """Exact median per group: middle value, or the mean of the two middle ones.
 
-    Ranks values within each group (a group holds one value per entity) and
-    averages the middle ranks exactly in decimal before one half-up rounding.
+    Equal values are counted before the shuffle, and the middle is found in the running sum of those counts.  So a
+    group costs one row for each different value, however many rows it has.
     """
-    vals = df.where(F.col(value).isNotNull())
-    w = Window.partitionBy(*by).orderBy(F.col(value))
-    ranked = vals.select(*by, value, F.row_number().over(w).alias("_rn"),
-                         F.count(F.lit(1)).over(Window.partitionBy(*by)).alias("_n"))
-    mid = ranked.where((F.col("_rn") == F.floor((F.col("_n") + 1) / 2))
-                       | (F.col("_rn") == F.ceil((F.col("_n") + 1) / 2)))
-    return mid.groupBy(*by).agg(F.round(F.avg(F.col(value).cast("decimal(20,6)")), dp).alias(alias))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*by)
+    last = F.sum("_n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.withColumn("_last", last).withColumn("_all", F.sum("_n").over(group))
+
+    def holds(place: Column) -> Column:
+        return ((place <= F.col("_last")) & (place > F.col("_last") - F.col("_n"))).cast("int").cast("decimal(1,0)")
+
+    middles = holds(F.floor((F.col("_all") + 1) / 2)) + holds(F.ceil((F.col("_all") + 1) / 2))
+    total = F.sum(F.col(value).cast("decimal(20,6)") * middles)
+    return placed.groupBy(*by).agg(F.round(total / 2, dp).alias(alias))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -54,12 +58,6 @@ def rows_at_group_max(df: DataFrame, by: list[str], value: str) -> DataFrame:
     return df.withColumn("_max", F.max(value).over(w)).where(F.col(value) == F.col("_max")).drop("_max")
 
 
-def first_per_group(df: DataFrame, by: list[str], order: list[Column]) -> DataFrame:
-    """Exactly one row per group: the first by ``order`` (include a tie-breaker)."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def first_year_at(value: str, time: str, level) -> Column:
     """Earliest ``time`` with ``value >= level`` (NULL if never)."""
     return F.min(F.when(F.col(value) >= F.lit(level), F.col(time)))

@@ -857,10 +857,14 @@ def survey_tagged_rows(respondents: DataFrame, dim_country: DataFrame, dim_rows:
     report.
     """
     roles = survey_roles(respondents)
-    dedup = roles.groupBy(*roles.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return survey_reasons(roles.groupBy(*roles.columns).agg(F.count(F.lit(1)).alias("copies")), dim_country, dim_rows)
+
+
+def survey_reasons(rows: DataFrame, dim_country: DataFrame, dim_rows: int | None) -> DataFrame:
+    """Rows with roles matched to countries, each tagged with a skip reason."""
     country = recode(F.upper(strip_edges(F.col("country_raw"))), COUNTRY_ALIASES)
     known = small_side(dim_country.select(F.col("iso3").alias("_known")), dim_rows)
-    tagged = (dedup.withColumn("_country", F.when(F.length(country) > 0, country))
+    tagged = (rows.withColumn("_country", F.when(F.length(country) > 0, country))
               .join(known, F.col("_country") == F.col("_known"), "left")
               .withColumn("reason", F.when(F.col("layout").isNull(), "unknown layout")
                           .when(F.col("_country").isNull(), "no country")
@@ -871,11 +875,12 @@ def survey_tagged_rows(respondents: DataFrame, dim_country: DataFrame, dim_rows:
     return tagged
 
 
-def survey_file_groups(tagged: DataFrame) -> DataFrame:
+def survey_file_groups(tagged: DataFrame, by: tuple[str, ...] = (), more: tuple[Column, ...] = ()) -> DataFrame:
     """Per file, layout, reason, country, year and wave: row and answer counts.
 
     One aggregation feeds the fact, the load report and the per-file report;
-    its size is files x countries x waves, not respondents.
+    its size is files x countries x waves, not respondents.  ``by`` are further
+    keys and ``more`` further aggregates.
     """
     def cnt(cond: Column) -> Column:
         return F.count_if(cond)
@@ -893,7 +898,7 @@ def survey_file_groups(tagged: DataFrame) -> DataFrame:
     for name, role, codes in SURVEY_CODE_SETS:
         aggs.append(cnt(F.col(role).isin(*codes)).alias(name))
         aggs.append(wsum(F.col(role).isin(*codes)).alias("w" + name[1:]))
-    return tagged.groupBy(*SURVEY_GROUP_KEY).agg(*aggs)
+    return tagged.groupBy(*SURVEY_GROUP_KEY, *by).agg(*aggs, *more)
 
 
 def survey_fact_from_groups(groups: DataFrame) -> DataFrame:

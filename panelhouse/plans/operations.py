@@ -8,9 +8,7 @@ weighted by respondent weight.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +20,7 @@ from panelhouse.plans import loads
 from panelhouse.plans.star import analysis, countries
 from panelhouse.plans.warehouse import Warehouse, open_warehouse
 from panelhouse.schema import SURVEY_PCT_COLUMNS, TABLES
+from panelhouse.sources import fs
 from panelhouse.sources.staging import completed_stage
 
 
@@ -186,23 +185,24 @@ def publish_extracts(spark: SparkSession, raw_dir: str, names: list[str] | None
                      out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Write each named dashboard dataset to its own folder and return a manifest.
 
-    Every run writes into a fresh run folder below ``out_dir`` (by default the
-    warehouse's ``extracts`` folder), so readers of an earlier publish are
-    never disturbed; the manifest names the folder holding this run's rows.
-    Row counts are observed during the write, not recounted.
+    The folders lie in ``out_dir`` (by default the warehouse's ``extracts`` folder) and have the datasets' names.  A
+    rerun replaces their contents; what was there is moved to ``_replaced`` beside them.  If one of the folders was not
+    written by an earlier publish, nothing is written.  Row counts are observed during the write, not recounted.
     """
     from panelhouse.plans import dashboards
 
     wh = open_warehouse(spark, raw_dir)
     names = list(names or dashboards.DASHBOARD_DATASETS)
     base = (out_dir or f"{wh.root}/extracts").rstrip("/")
-    run = f"run-{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+    foreign = [f"{base}/{name}" for name in names if not fs.may_replace(spark, f"{base}/{name}")]
+    if foreign:
+        raise FileExistsError(f"not written by an earlier publish: {', '.join(foreign)}")
+
     def publish(name: str) -> tuple[str, int, str]:
-        df = getattr(dashboards, name).over(wh)
-        obs = Observation(f"extract_{name}_{run}")
-        path = f"{base}/{name}/{run}"
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt).save(path)
-        return name, int(obs.get["rows"]), path
+        obs = Observation(f"extract_{name}")
+        rows = getattr(dashboards, name).over(wh).observe(obs, F.count(F.lit(1)).alias("rows"))
+        fs.write_in_place(rows, f"{base}/{name}", fmt)
+        return name, int(obs.get["rows"]), f"{base}/{name}"
 
     # The datasets are independent jobs: submit them together so their
     # scheduling overhead overlaps.

@@ -38,7 +38,4 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Survey rows are the large input; keep scan splits near 128 MB.
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
-    # Streaming dedupe state can grow with the survey: keep it off-heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

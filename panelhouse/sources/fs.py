@@ -1,14 +1,15 @@
 """Small file-system helpers over the Hadoop FileSystem API of the session.
 
 They work for any scheme the cluster is configured for (local, HDFS, object
-stores) and only list or test paths; nothing here deletes.
+stores).  Nothing here deletes: a replaced folder is moved aside.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -28,6 +29,42 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+#: Marks a folder that :func:`write_in_place` wrote.  Spark ignores files whose names start with an underscore.
+_MARK = "_written_in_place"
+
+
+def may_replace(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is free, or a folder that :func:`write_in_place` wrote."""
+    return not exists(spark, path) or exists(spark, f"{path}/{_MARK}")
+
+
+def _move(spark: SparkSession, path: str, target: str) -> None:
+    fs, source = _fs_and_path(spark, path)
+    if not fs.rename(source, _fs_and_path(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")
+
+
+def write_in_place(df: DataFrame, path: str, fmt: str) -> None:
+    """Write ``df`` as the contents of the folder ``path``, which readers see whole or not at all.
+
+    Earlier contents are moved to ``_replaced`` beside the folder and stay there until someone removes them.  A folder
+    that was not written here is refused.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    if not may_replace(spark, path):
+        raise FileExistsError(f"{path} holds files that were not written here")
+    parent, name = path.rsplit("/", 1)
+    run = uuid.uuid4().hex
+    new = f"{parent}/_new/{name}-{run}"
+    df.write.mode("errorifexists").format(fmt).save(new)
+    fs, mark = _fs_and_path(spark, f"{new}/{_MARK}")
+    fs.create(mark).close()
+    if exists(spark, path):
+        fs.mkdirs(_fs_and_path(spark, f"{parent}/_replaced")[1])
+        _move(spark, path, f"{parent}/_replaced/{name}-{run}")
+    _move(spark, new, path)
+
+
 def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, length, modification time) of every file below ``path``."""
     fs, hpath = _fs_and_path(spark, path)

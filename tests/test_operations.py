@@ -21,6 +21,7 @@ from panelhouse.plans import dashboards, operations
 from panelhouse.plans.warehouse import open_warehouse
 from panelhouse.schema import TABLES
 from panelhouse.session import checkpoint_root
+from panelhouse.sources import fs
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -66,6 +67,17 @@ def test_publish_extracts_round_trip(spark, raw_dir):
         assert manifest[name].rows == back.count()
         assert sorted(back.collect()) == sorted(expect.collect())
 
+    # A second publish leaves one set of rows at the same paths.
+    again = {r.dataset: r for r in operations.publish_extracts(spark, raw_dir, names, out_dir).collect()}
+    assert again == manifest
+    assert all(spark.read.parquet(r.path).count() == r.rows for r in again.values())
+    # A folder of someone else's is refused, and nothing is written.
+    spark.range(3).write.parquet(f"{out_dir}/stat_global_average")
+    with pytest.raises(FileExistsError):
+        operations.publish_extracts(spark, raw_dir, ["dash_country_map", "stat_global_average"], out_dir)
+    assert spark.read.parquet(f"{out_dir}/stat_global_average").count() == 3
+    assert not fs.exists(spark, f"{out_dir}/dash_country_map")
+
 
 def test_stage_wide_tables_reuses_completed_stages(spark, raw_dir):
     first = {r.stage: (r.path, r.rows) for r in operations.stage_wide_tables(spark, raw_dir).collect()}
