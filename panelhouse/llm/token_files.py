@@ -11,8 +11,10 @@ import json
 import os
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -59,19 +61,27 @@ class Encoder:
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         size = self.tokenizer.get_vocab_size()
         self.starts_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.known: dict[str, bytes] = {}
+        self._forget()
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
+    def _forget(self) -> None:
+        #: Each word's number, given when it is first looked up, and the ids by number.
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids: list[bytes] = []
+
+    def _learn(self) -> None:
+        """Encode the words that have got a number but no ids yet."""
+        words = list(islice(reversed(self.numbers), len(self.numbers) - len(self.ids)))[::-1]
         for i in range(0, len(words), 4096):
-            part = words[i:i + 4096]
-            ids = np.frombuffer(self._whole([" " + " ".join(part)])[0], "<u4")
+            ids = np.frombuffer(self._whole([" " + " ".join(words[i:i + 4096])])[0], "<u4")
             cuts = (np.flatnonzero(self.starts_word[ids]) * 4).tolist() + [4 * len(ids)]
             data = ids.tobytes()
-            self.known.update(zip(part, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+            self.ids += [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        if len(self.ids) != len(self.numbers):
+            raise ValueError("the tokenizer joins words across a space")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = [b""] * len(texts)
@@ -80,15 +90,16 @@ class Encoder:
         rest = sorted(set(range(len(texts))) - set(even))
         for i, ids in zip(rest, self._whole([texts[i] for i in rest])):
             out[i] = ids
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        split = [texts[i].split(" ") for i in even]
-        firsts = self._whole([words[0] for words in split])
-        found = [list(map(self.known.get, words[1:])) for words in split]
-        self._learn(list({w for words, ids in zip(split, found) if None in ids
-                          for w, x in zip(words[1:], ids) if x is None}))
-        for i, words, first, ids in zip(even, split, firsts, found):
-            out[i] = first + b"".join([self.known[w] for w in words[1:]] if None in ids else ids)
+        if len(self.ids) > REMEMBERED_WORDS:
+            self._forget()
+        firsts, numbers = [], []
+        for i in even:
+            first, *words = texts[i].split(" ")
+            firsts.append(first)
+            numbers.append(list(map(self.numbers.__getitem__, words)))
+        self._learn()
+        for i, first, words in zip(even, self._whole(firsts), numbers):
+            out[i] = first + b"".join(map(self.ids.__getitem__, words))
         return out
 
 
