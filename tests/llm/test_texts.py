@@ -96,6 +96,22 @@ def test_noise_is_rejected_at_each_length_and_inside_long_texts(spark):
     assert [r.kept for r in rows] == [False] * 6 + [True] * 6
 
 
+def test_limits_from_half_of_the_labels_judge_the_other_half(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    labels = tables.table(spark, folder, "labels").withColumn("half", F.crc32(F.col("doc_id").cast("string")) % 2)
+    docs = tables.table(spark, folder, "documents").join(labels.select("doc_id"), "doc_id", "left_semi")
+    rows = (compression.apply_rules(docs, labels.where("half = 0 and quality = 1")).join(labels, "doc_id")
+            .where("half = 1 and not base_failed").select("quality", "kept").collect())
+    good, bad = ([r.kept for r in rows if r.quality == x] for x in (1, 0))
+    assert sum(good) / len(good) > 0.99
+    assert sum(bad) / len(bad) < 0.7
+    # Without texts known to be good, or with too few, only the fixed bands count.
+    few = labels.where("quality = 1").limit(20)
+    for known in (few, few.limit(0)):
+        one, two = compression.apply_rules(docs, known), compression.apply_rules(docs)
+        assert one.exceptAll(two).isEmpty() and one.count() == two.count()
+
+
 def test_piece_counts_equal_greedy_matching(spark):
     pieces = [b" ", b"a", b"b", b" ab", b"abc", b"bca", b" abca", b"c", b"cab"]
     counter = word_pieces.PieceCounter(pieces)
