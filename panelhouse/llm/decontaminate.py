@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.llm.tables import table, written
+from panelhouse.llm.tables import free_name, table, written
 
 WINDOW_WORDS = 10
 #: Characters of patterns that one automaton holds at most (about 400 MB in a worker).  A larger benchmark is worked
@@ -142,8 +142,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, *, into: str = "found"
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold any window of a benchmark item; the columns stay as they are."""
-    found = find_benchmark(docs, benchmark, into="_benchmark_hits")
-    return found.where("_benchmark_hits.n_hit = 0").select(*docs.columns)
+    own = free_name(docs, "_benchmark_hits")
+    return find_benchmark(docs, benchmark, into=own).where(F.col(f"{own}.n_hit") == 0).drop(own)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.llm.tables import table, written
+from panelhouse.llm.tables import free_name, table, written
 
 #: Weights that :func:`tempered_weights` gives: the size to this power.
 TEMPERATURE = 0.5
@@ -63,8 +63,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, seed: int = 0, copy_col: s
     text decides.  ``copy_col`` replaces a column of that name.
     """
     draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_MEAN)).cast("int")
-    plan = written(rates.where("rate > 0").select(F.col("source").alias("_source"), draws.alias("_draws"),
-                                                  _terms(F.col("rate") / draws).alias("_terms")), "rates")
+    own = free_name(docs, "_mix")
+    plan = written(rates.where("rate > 0").select(F.struct(
+        "source", draws.alias("draws"), _terms(F.col("rate") / draws).alias("terms")).alias(own)), "rates")
 
     def uniform(draw: Column) -> Column:
         own = F.when(F.col(id_col).isNull(), F.col(text_col))
@@ -72,20 +73,19 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, seed: int = 0, copy_col: s
 
     def count(draw: Column) -> Column:
         at = uniform(draw)
-        return F.size(F.filter("_terms", lambda term: term <= at))
+        return F.size(F.filter(f"{own}.terms", lambda term: term <= at))
 
-    copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, draw: n + count(draw))
-    rows = docs.join(plan, F.col(source_col).eqNullSafe(F.col("_source"))).withColumn("_copies", copies)
-    rows = (rows.where("_copies > 0").withColumn(copy_col, F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .drop("_source", "_draws", "_terms", "_copies"))
+    copies = F.aggregate(F.sequence(F.lit(1), F.col(f"{own}.draws")), F.lit(0), lambda n, draw: n + count(draw))
+    rows = docs.join(plan, F.col(source_col).eqNullSafe(F.col(f"{own}.source"))).withColumn(own, copies)
+    rows = rows.where(F.col(own) > 0).withColumn(copy_col, F.explode(F.sequence(F.lit(1), F.col(own))))
     place = F.xxhash64(F.lit(seed), F.lit("place"), F.col(id_col), F.col(copy_col), F.length(text_col))
-    return (rows.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place"))
+    return rows.withColumn(own, place).repartition(own).sortWithinPartitions(own).drop(own)
 
 
-def tempered_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``docs`` mixed to tempered weights at about their present total size."""
+def tempered_mix(docs: DataFrame, seed: int = 0, copy_col: str = "copy") -> DataFrame:
+    """``docs`` mixed to tempered weights at about their present total size (see :func:`mix_sources`)."""
     sizes = written(source_sizes(docs), "sizes")
-    return mix_sources(docs, repetition_rates(sizes, tempered_weights(sizes)), seed=seed)
+    return mix_sources(docs, repetition_rates(sizes, tempered_weights(sizes)), seed=seed, copy_col=copy_col)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

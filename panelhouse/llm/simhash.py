@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelhouse.llm.components import connected_components
-from panelhouse.llm.tables import table, written
+from panelhouse.llm.tables import free_name, table, written
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -172,12 +172,13 @@ def keep_one_of_each_group(docs: DataFrame, *, shingle_words: int = SHINGLE_WORD
     named = found.where("doc_id is not null")
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    own = free_name(docs, "_bits")
     nodes = named.select("bits", F.col("bits").alias("node")).distinct()
     groups = connected_components(near_links(nodes, radius)).toDF("bits", "group")
     first = (named.join(groups, "bits", "left").groupBy(F.coalesce("group", "bits"))
-             .agg(F.min(F.struct("doc_id", F.col("bits").alias("_bits"))).alias("first")).select("first.*"))
-    rows = docs.where("doc_id is not null").withColumn("_bits", fingerprint(F.col("text"), shingle_words))
-    kept = rows.join(first, ["doc_id", "_bits"], "left_semi").dropDuplicates(["doc_id", "_bits"])
+             .agg(F.min(F.struct("doc_id", F.col("bits").alias(own))).alias("first")).select("first.*"))
+    rows = docs.where("doc_id is not null").withColumn(own, fingerprint(F.col("text"), shingle_words))
+    kept = rows.join(first, ["doc_id", own], "left_semi").dropDuplicates(["doc_id", own])
     return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 

@@ -13,6 +13,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A folder name in the shared checkpoint folder that no other run uses."""
     return f"{checkpoint_root(spark)}/corpus/{label}-{uuid.uuid4().hex}"

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.llm.tables import table
+from panelhouse.llm.tables import free_name, table
 
 #: Documents that the scorer is fitted on, about; the labellers' accuracies come from all documents.
 FIT_ROWS = 3000
@@ -185,7 +185,8 @@ def score_documents(docs: DataFrame, weights: np.ndarray, bias: float, *, into:
 def without_poor_texts(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that a classifier trained on them rejects."""
     _, weights, bias = train(docs)
-    return score_documents(docs, weights, bias, into="_quality").where(F.col("_quality") >= THRESHOLD).drop("_quality")
+    own = free_name(docs, "_quality")
+    return score_documents(docs, weights, bias, into=own).where(F.col(own) >= THRESHOLD).drop(own)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

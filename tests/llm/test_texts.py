@@ -169,6 +169,18 @@ def test_mix_reaches_the_rates_and_repeats_itself(spark):
     assert got == pytest.approx({None: 2.0, "b": 2 / 3})
 
 
+def test_stages_leave_columns_with_any_name_as_they_are(spark, data_root):
+    _tokenizer("byte_bpe_50k.json")
+    folder = str(data_root / "odd")
+    names = ["copy", "_mix", "_quality", "_bits", "_benchmark_hits", "_source", "_terms"]
+    docs = tables.table(spark, folder, "documents").limit(150)
+    docs = docs.union(docs.limit(3)).select("*", *(F.col("doc_id").alias(n) for n in names))  # some ids repeat
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = tables.written(stage(spark, docs, folder), name)
+        assert all(docs.where(~F.col(n).eqNullSafe(F.col("doc_id"))).isEmpty() for n in names), name
+    assert docs.count() > 0
+
+
 def test_archive_round_trip_and_audit(spark):
     pages = [(i, f"http://h/{i}", t) for i, t in enumerate([None, "", "é\r\n\r\nWARC/1.0", *["body " * 500] * 300])]
     kinds = "page_id long, url string, html string"
