@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelhouse.llm.decontaminate import without_benchmark
 from panelhouse.llm.mixing import tempered_mix
 from panelhouse.llm.simhash import keep_one_of_each_group
-from panelhouse.llm.tables import table, written
+from panelhouse.llm.tables import free_name, table, written
 from panelhouse.llm.token_files import encode_documents
 from panelhouse.llm.weak_labels import without_poor_texts
 
@@ -34,7 +34,8 @@ def keep_clear_of_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents so that the sources reach their target weights, in random order."""
-    return tempered_mix(docs).select(*docs.columns)
+    copy = free_name(docs, "copy")
+    return tempered_mix(docs, copy_col=copy).drop(copy)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
