@@ -67,11 +67,6 @@ def per_unit(count, unit: int, dp: int) -> Column:
     return div_half_up(count, F.lit(unit), dp)
 
 
-def round_half_up(col, dp: int) -> Column:
-    """Round a decimal half away from zero (Spark's decimal ``round`` is exact)."""
-    return F.round(_c(col), dp)
-
-
 def to_decimal(col, precision: int, scale: int) -> Column:
     """Double or text to decimal, half-up on the shortest printed form.
 

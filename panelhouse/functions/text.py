@@ -24,11 +24,6 @@ def normalise_code(col) -> Column:
     return F.upper(blank_to_null(col))
 
 
-def is_letters(col, n: int) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(f"^[A-Z]{{{n}}}$")
-
-
 def contains_ci(col, word: str) -> Column:
     """Case-insensitive substring test (NULL input gives NULL)."""
     c = F.col(col) if isinstance(col, str) else col

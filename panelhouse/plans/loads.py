@@ -23,13 +23,13 @@ from panelhouse.functions.numeric import (
     millions_to_count, nan_to_null, parse_number, pct_half_up, share_to_count, to_decimal, year_of,
 )
 from panelhouse.functions.text import blank_to_null, normalise_code, strip_edges
-from panelhouse.operators.joins import resolve_code, resolve_name, small_side, unique_lookup
+from panelhouse.operators.joins import resolve_code, resolve_name, small_side
 from panelhouse.operators.merge import COALESCE, OVERWRITE, ensure_members, merge, missing_keys, winners
 from panelhouse.operators.quality import tag_report, union_all
 from panelhouse.operators.reshape import parse_year_category_header, recode, unpivot_columns
 from panelhouse.plans import seeds
 from panelhouse.schema import (
-    DIM_COUNTRY, DIM_RELIGION, DIM_YEAR, FACT_MEDIA, FACT_MOVEMENT, FACT_POPULATION, FACT_SURVEY,
+    DIM_COUNTRY, FACT_MEDIA, FACT_MOVEMENT, FACT_POPULATION, FACT_SURVEY,
     MEDIA_COLUMNS, SURVEY_PCT_COLUMNS, conform, surrogate_id,
 )
 from panelhouse.sources.landed import (
