@@ -9,6 +9,7 @@ import xxhash
 
 from panelhouse.llm import fuzzy_lines, passages, simhash
 from panelhouse.llm.components import connected_components
+from panelhouse.llm.edits import within_edits
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -161,14 +162,33 @@ def test_lines_of_usual_length_are_found_with_a_word_replaced_added_or_left_out(
     assert found <= near and len(found) >= 0.98 * len(near) > 100
 
 
-def test_line_hashes_equal_plain_counting(spark):
-    lines = ["one two three", " ".join(WORDS), "same same same"]
-    rows = [(i, 0, i, t) for i, t in enumerate(lines)] + [(9, 1, 0, lines[0])]
-    got = {r.id: r.bits % (1 << 64) for r in fuzzy_lines.line_bits(
-        spark.createDataFrame(rows, "doc_id long, line_no int, id long, line string")).collect()}
-    for i, line in enumerate(lines):
-        hashes = [xxhash.xxh64_intdigest(w.encode(), 42) for w in line.split()]
-        assert got[i] == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+def _line_bits(lines):
+    words = [line.split() for line in lines]
+    hashes = np.array([xxhash.xxh64_intdigest(w) for ws in words for w in ws], np.uint64)
+    return fuzzy_lines.line_bits(hashes, np.array([len(ws) for ws in words])).tolist()
+
+
+def test_line_hashes_equal_plain_counting():
+    lines = ["one two three", " ".join(WORDS), "same same same", "one", " ".join(WORDS[:255]), " ".join(WORDS[:256])]
+    for line, bits in zip(lines, _line_bits(lines), strict=True):
+        hashes = [xxhash.xxh64_intdigest(w) for w in line.split()]
+        assert bits == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_run_hashes_are_the_smallest_of_each_line():
+    rng = random.Random(9)
+    lines = [rng.choices(WORDS, k=k) for k in (5, 31, 33, 64, 70, 200)]
+    hashes = np.array([xxhash.xxh64_intdigest(w) for line in lines for w in line], np.uint64)
+    sizes = np.array([len(line) for line in lines])
+    every = list(zip(*(x.tolist() for x in fuzzy_lines.run_hashes(hashes, sizes, 0.8, None))))
+    some = list(zip(*(x.tolist() for x in fuzzy_lines.run_hashes(hashes, sizes, 0.8, 8))))
+    assert set(some) <= set(every) and len(set(every)) == len(every)
+    # A line of 5 words has two runs of 4; one of 33 has 26 runs of 8 and, as 0.8 of it is below 32, 30 runs of 4.
+    assert [sum(i == n for i, _ in every) for n in range(6)] == [2, 28, 56, 49 + 57, 55 + 63, 169]
+    assert [sum(i == n for i, _ in some) for n in range(6)] == [2, 8, 16, 16, 16, 8]
+    # The same words elsewhere have the same hashes.
+    alone = fuzzy_lines.run_hashes(hashes[-200:], sizes[-1:], 0.8, None)[1].tolist()
+    assert alone == [key for i, key in every if i == 5]
 
 
 def _edits(a, b):
@@ -194,7 +214,7 @@ def test_line_groups_equal_a_comparison_of_all_pairs(spark):
     lines = sorted({x for x in lines if len(x.split()) >= 5})
     rows = spark.createDataFrame([(i, 0, i, x) for i, x in enumerate(lines)],
                                  "doc_id long, line_no int, id long, line string")
-    bits = {r.id: r.bits % (1 << 64) for r in fuzzy_lines.line_bits(rows).collect()}
+    bits = _line_bits(lines)
 
     def linked(i, j):
         longer = max(len(lines[i]), len(lines[j]))
@@ -204,3 +224,40 @@ def test_line_groups_equal_a_comparison_of_all_pairs(spark):
     expect = _components(len(lines), linked)
     assert [got.get(i, i) for i in range(len(lines))] == expect
     assert len(set(expect)) < len(lines)
+
+
+def test_limited_edit_distance_equals_the_full_table():
+    rng = random.Random(10)
+    for _ in range(400):
+        a = "".join(rng.choices("abc \U0001f600", k=rng.randint(0, 30)))
+        b = a if rng.random() < 0.1 else "".join(c for c in a + "ab" if rng.random() < 0.9)
+        b = b.replace("a", "b", rng.randint(0, 2))
+        for allowed in (0, 1, 3, 8, 40):
+            assert within_edits(a, b, allowed) == (_edits(a, b) <= allowed)
+
+
+def test_very_long_lines_with_edits_far_apart_are_found(spark):
+    rng = random.Random(11)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(4, 7))) for _ in range(3000)]
+    words = rng.choices(names, k=16000)
+    near = ["changed", *words[1:-1], "here"]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(rng.choices(names, k=16000)))],
+                                 "doc_id long, text string")
+    assert [(r.doc_id, r.kept_doc_id) for r in fuzzy_lines.repeated_lines(docs).collect()] == [(2, 1)]
+
+
+def test_a_key_of_many_lines_is_cut_into_tiles_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "TILE_LINES", 16)
+    monkeypatch.setattr(fuzzy_lines, "SAMPLED", 1)
+    rng = random.Random(12)
+    shared = " ".join(rng.choices(WORDS, k=12))
+    lines = [f"{shared} {' '.join('abcdefghij'[int(c)] * 3 for c in str(i))} end" for i in range(100, 200)]
+    rows = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    groups = {r.id: r.group for r in fuzzy_lines.line_groups(rows, 3, 0.8).collect()}
+    assert groups == dict.fromkeys(range(100), 0)
+
+
+def test_tables_without_lines_have_no_repeated_ones(spark):
+    for rows in ([], [(1, None), (2, ""), (None, "one two three four five")]):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert fuzzy_lines.repeated_lines(docs).count() == 0
