@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from panelhouse.llm import fuzzy_lines, passages, simhash
@@ -257,6 +259,23 @@ def test_a_key_of_many_lines_is_cut_into_tiles_and_loses_no_link(spark, monkeypa
     assert groups == dict.fromkeys(range(100), 0)
 
 
+def test_many_near_copies_under_one_key_are_compared_in_little_memory(monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_HANDED_ON", 10_000, raising=False)
+    n = 3000
+    ids = np.arange(n)
+    rows = pa.record_batch([np.full(n, 6), ids, 1 << ids % 60, ids // 2], names=["key", "id", "bits", "group"])
+    for grouped, expected in ((False, n - 1), (True, n * (n - 1) // 2 - n // 2)):
+        found = 0
+        tracemalloc.start()
+        for batch in fuzzy_lines._candidates(3, 24, grouped)(iter([rows])):
+            found += batch.num_rows
+            assert grouped or all(batch.column(5).to_pylist())
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found == expected
+        assert peak < 8_000_000  # all pairs would take 36 MB for each of their columns
+
+
 def test_tables_without_lines_have_no_repeated_ones(spark):
     for rows in ([], [(1, None), (2, ""), (None, "one two three four five")]):
         docs = spark.createDataFrame(rows, "doc_id long, text string")
