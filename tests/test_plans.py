@@ -79,3 +79,11 @@ def test_population_loads_read_and_write_only_their_source(spark, folder, job, s
     after = wh.before(names[names.index(job) + 1])
     assert {k for k in after.paths if k.startswith("fact_") and after.paths[k] != before.paths.get(k)} == {part}
     assert wh.table("fact_religious_population").count() == wh.rows("fact_religious_population")
+
+
+@pytest.mark.parametrize("job", ["load_shares_with_population", "load_indicators"])
+def test_load_reports_do_not_repeat_the_steps_of_the_load(spark, folder, job):
+    wh = open_warehouse(spark, folder)
+    st = loads.LoadState(wh.before(job), LandedInputs(spark, folder), datetime(2027, 1, 1), wh.stage_dir)
+    plan = getattr(loads, job)(st).report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") + plan.count("BroadcastExchange") < 25
