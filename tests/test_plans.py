@@ -87,3 +87,13 @@ def test_load_reports_do_not_repeat_the_steps_of_the_load(spark, folder, job):
     st = loads.LoadState(wh.before(job), LandedInputs(spark, folder), datetime(2027, 1, 1), wh.stage_dir)
     plan = getattr(loads, job)(st).report._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") + plan.count("BroadcastExchange") < 25
+
+
+def test_survey_rows_are_dealt_out_before_their_copies_are_counted(spark):
+    rows = spark.createDataFrame([("a.csv", 1, "NGA", 2010, 1, 1, 1, 0.5)] * 2, (
+        "source_file string, row_in_file long, country_alpha string, year int, v9 int, v185 int, v186 int, "
+        "weight_w double"))
+    tagged = loads.survey_tagged_rows(rows, spark.createDataFrame([("NGA",)], "iso3 string"), 1)
+    _, before_shuffle = tagged._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert "Aggregate" not in before_shuffle
+    assert [(row.iso3, row.copies) for row in tagged.collect()] == [("NGA", 2)]
