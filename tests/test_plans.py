@@ -97,3 +97,17 @@ def test_survey_rows_are_dealt_out_before_their_copies_are_counted(spark):
     _, before_shuffle = tagged._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
     assert "Aggregate" not in before_shuffle
     assert [(row.iso3, row.copies) for row in tagged.collect()] == [("NGA", 2)]
+
+
+def test_projection_cells_are_not_joined_with_their_years(spark, folder, monkeypatch):
+    """A join could broadcast the cells, which are as many as the input but compress to a small file."""
+    wh = open_warehouse(spark, folder)
+    plans, write = {}, loads.LoadState.written
+
+    def written(st, df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(st, df, name)
+
+    monkeypatch.setattr(loads.LoadState, "written", written)
+    loads.load_wide_projections(loads.LoadState(wh, LandedInputs(spark, folder), datetime(2027, 1, 1), wh.stage_dir))
+    assert "FileScan" in plans["projections"] and "Join" not in plans["projections"]
